@@ -36,6 +36,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert(None) if v.tzinfo is not None else v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,17 +34,6 @@ def normalise_header_text(cell: str) -> str:
     return cell.strip().lower().replace(" ", "_").replace(",", "")
 
 
-def _fold_text(s: str | None) -> str | None:
-    if s is None:
-        return None
-    return unicodedata.normalize("NFC", unicodedata.normalize("NFC", s.strip()).casefold())
-
-
-@F.pandas_udf("string")
-def _fold_series(s: pd.Series) -> pd.Series:
-    return s.map(_fold_text, na_action="ignore")
-
-
 def fold_name(c: str | Column) -> Column:
     """A name for loose comparison: all outer whitespace (spaces, tabs,
     no-break spaces) trimmed, case-folded and composed to NFC.
@@ -54,4 +41,15 @@ def fold_name(c: str | Column) -> Column:
     Spark has no Unicode normalisation function, so this is an Arrow-batched
     pandas UDF; it is only used on comparison keys.
     """
-    return _fold_series(_col(c))
+
+    def fold(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(s: str) -> str:
+            return unicodedata.normalize("NFC", unicodedata.normalize("NFC", s.strip()).casefold())
+
+        return names.map(one, na_action="ignore")
+
+    # Defined inside the function so that it is shipped to Python workers by
+    # value and needs no import of this package there.
+    return F.pandas_udf(fold, "string")(_col(c))

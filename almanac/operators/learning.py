@@ -48,26 +48,26 @@ def is_held_out(modulus: int = 5) -> F.Column:
 
 
 def train_activity_model(rows: DataFrame, seed: int = 11):
-    """Fit the label pipeline on rows with a label that are not held out."""
+    """Fit the feature pipeline and a random forest on rows with a label
+    that are not held out.  The label indexer is kept out of the scoring
+    pipeline, so rows without a label are still scored."""
     train = rows.where(F.col("top_activity").isNotNull() & ~is_held_out())
-    label = StringIndexer(inputCol="top_activity", outputCol="label", handleInvalid="skip")
     state = StringIndexer(inputCol="state_key", outputCol="_state_ix", handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=["_state_ix"], outputCols=["_state_vec"], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[*SHARES, "_state_vec"], outputCol="features")
+    features = Pipeline(stages=[state, onehot, assemble]).fit(train)
+    label = StringIndexer(inputCol="top_activity", outputCol="label").fit(train)
     forest = RandomForestClassifier(
         labelCol="label", featuresCol="features", numTrees=40, maxDepth=10, seed=seed
-    )
-    pipeline = Pipeline(stages=[label, state, onehot, assemble, forest])
-    model = pipeline.fit(train)
-    labels = model.stages[0].labels
-    return model, labels
+    ).fit(label.transform(features.transform(train)))
+    return (features, forest), list(label.labels)
 
 
 def predict_activity(rows: DataFrame, model, labels: list[str]) -> DataFrame:
     """Predicted label for every row, as one of the labels seen in training."""
-    scored = model.transform(rows)
-    named = IndexToString(inputCol="prediction", outputCol="predicted_activity", labels=labels).transform(scored)
-    return named
+    features, forest = model
+    scored = forest.transform(features.transform(rows))
+    return IndexToString(inputCol="prediction", outputCol="predicted_activity", labels=labels).transform(scored)
 
 
 def activity_classifier(panel: DataFrame) -> DataFrame:

@@ -69,8 +69,9 @@ def to_silver(
     """Silver: the kept rows summed per (entity, year); NULL entity or year
     form groups of their own.  Planned as a partial (map-side) and a final
     hash aggregate, so a hot name costs one row per task before the shuffle."""
+    present = raw.where(F.col(value).isNotNull())  # reaches the scan as a pushed filter
     return (
-        kept_by_value(cleaned_rows(raw, entity, year, value))
+        kept_by_value(cleaned_rows(present, entity, year, value))
         .groupBy("entity", "year")
         .agg(F.sum("value").alias("value"))
     )

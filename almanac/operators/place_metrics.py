@@ -212,6 +212,11 @@ def location_quotient(panel: DataFrame) -> DataFrame:
     ).select("municipality_code", "year", "_s.sector", "_s.lq")
 
 
+def _rate(end_: F.Column, base: F.Column) -> F.Column:
+    """Growth rate end / base - 1; NULL on a zero base."""
+    return F.when(base != 0, end_ / base - 1)
+
+
 def shift_share(panel: DataFrame, states: DataFrame, start: int = 2010, end: int = 2021) -> DataFrame:
     """Shift-share split of each state's sector change from ``start`` to
     ``end`` into national, sector-mix and competitive parts."""
@@ -229,17 +234,16 @@ def shift_share(panel: DataFrame, states: DataFrame, start: int = 2010, end: int
     by_sector = e.groupBy("sector").agg(
         F.sum("base_value").alias("_sb"), F.sum("end_value").alias("_se")
     )
-    nation = e.agg(F.sum("base_value").alias("_tb"), F.sum("end_value").alias("_te")).withColumn(
-        "_k", F.lit(1)
+    # Four sector rows: the national totals are a window over that tiny table.
+    everything = Window.partitionBy(F.lit(0))
+    by_sector = by_sector.withColumn("_tb", F.sum("_sb").over(everything)).withColumn(
+        "_te", F.sum("_se").over(everything)
     )
-    rate = lambda end_, base: F.when(base != 0, end_ / base - 1)
     joined = (
-        e.join(by_sector, "sector")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(nation), "_k")
-        .withColumn("_g", rate(F.col("_te"), F.col("_tb")))
-        .withColumn("_gi", rate(F.col("_se"), F.col("_sb")))
-        .withColumn("_gsi", rate(F.col("end_value"), F.col("base_value")))
+        e.join(F.broadcast(by_sector), "sector")
+        .withColumn("_g", _rate(F.col("_te"), F.col("_tb")))
+        .withColumn("_gi", _rate(F.col("_se"), F.col("_sb")))
+        .withColumn("_gsi", _rate(F.col("end_value"), F.col("base_value")))
     )
     b = F.col("base_value")
     return joined.select(

@@ -22,7 +22,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def figure_parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw figure column's texts read as numbers."""
-    return quality.figure_parse_summary(read_raw(spark, data_dir))
+    return quality.figure_parse_summary(read_raw(spark, data_dir, spread=True))
 
 
 FIGURE_PARSE_SUMMARY_SQL = "\nUNION ALL\n".join(
@@ -95,7 +95,7 @@ WHERE gdp IS NOT NULL AND sum_parts IS NOT NULL AND abs(gdp - sum_parts) > great
 
 def benford_first_digit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leading-digit distribution of each raw figure column."""
-    return quality.benford(read_raw(spark, data_dir))
+    return quality.benford(read_raw(spark, data_dir, spread=True))
 
 
 BENFORD_FIRST_DIGIT_SQL = "WITH " + ",\n".join(

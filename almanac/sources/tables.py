@@ -109,6 +109,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A file written as one large row group is read by a single task, and the
+    per-row text parsing above it would run in that task alone.  Such a scan
+    is redistributed round-robin (Spark sorts before the round-robin, so a
+    retried task gets the same rows); a scan that already has enough splits,
+    as any large input does, is returned unchanged.  Filters and column
+    pruning still reach the scan through the redistribution."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_raw(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """Raw account rows, every figure still text."""
-    return read_table(spark, data_dir, "accounts_raw")
+    df = read_table(spark, data_dir, "accounts_raw")
+    return spread_scan(df) if spread else df

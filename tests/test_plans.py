@@ -1,13 +1,19 @@
 """Physical plans: pruned scans, pushed filters, group limits, no Python
 evaluation in the SQL hot path, no single-task windows over years."""
 
+import contextlib
+import io
+
 from almanac.operators.silver import to_silver
 from almanac.plans import panel_reports, silver_reports
 from almanac.sources import read_raw
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_silver_scan_reads_three_columns(spark, small_dir):
@@ -26,7 +32,7 @@ def test_silver_aggregates_partially(spark, small_dir):
 def test_top_entities_limits_before_shuffle(spark, small_dir):
     df = silver_reports.top_entities_per_year(spark, small_dir)
     df.collect()
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = plan(df)
     assert text.count("WindowGroupLimit") >= 2 or "Partial" in text
 
 

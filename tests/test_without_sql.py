@@ -130,7 +130,9 @@ def test_duplicate_files_are_verified_exactly(spark):
     from almanac.operators.quality import duplicate_files
     from almanac.sources.tables import RAW_SCHEMA, SCHEMAS
 
-    line = lambda fid, name, v: (fid, "2015", "AA", 1, name, v, None, None, None, None, None, None)
+    def line(fid, name, v):
+        return (fid, "2015", "AA", 1, name, v, None, None, None, None, None, None)
+
     rows = [line(1, "A", "1"), line(1, "A", "1"), line(1, "B", None),
             line(2, "B", None), line(2, "A", "1"), line(2, "A", "1"),
             line(3, "A", "1"), line(3, "B", None), line(3, "B", None)]

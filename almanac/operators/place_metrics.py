@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.operators.panel import with_state
+from almanac.storage import materialize
 
 SECTORS = ["agro", "industry", "services", "public_admin"]
 COMPONENTS = [*SECTORS, "taxes"]
@@ -86,7 +87,7 @@ def region_rollup(panel: DataFrame, states: DataFrame) -> DataFrame:
     """GDP per year at nation, region and state level.  One pass over the
     panel builds per-(year, region, state) partials; the three levels are
     re-aggregations of that small table (its exchange is reused)."""
-    base = (
+    base = materialize(
         with_state(panel, states)
         .groupBy("year", "region_code", "state_code")
         .agg(F.count(F.lit(1)).alias("places"), F.sum("gdp_value").alias("gdp_total"))
@@ -137,6 +138,7 @@ def _national_gdp(panel: DataFrame) -> DataFrame:
 
 def growth_contribution(panel: DataFrame) -> DataFrame:
     """Percentage points each place adds to national GDP growth y-1 -> y."""
+    panel = materialize(panel.select("municipality_code", "year", "gdp_value"))
     w = _by_place()
     pairs = panel.select(
         "municipality_code",
@@ -163,8 +165,10 @@ def growth_contribution(panel: DataFrame) -> DataFrame:
 def sector_growth_decomposition(panel: DataFrame) -> DataFrame:
     """Contribution of each component to national GDP growth per year, in
     percentage points of the previous year's GDP."""
-    sums = panel.groupBy("year").agg(
-        *[F.sum(f"{c}_value").alias(c) for c in COMPONENTS], F.sum("gdp_value").alias("_t")
+    sums = materialize(
+        panel.groupBy("year").agg(
+            *[F.sum(f"{c}_value").alias(c) for c in COMPONENTS], F.sum("gdp_value").alias("_t")
+        )
     )
     prev = sums.select(
         (F.col("year") + 1).alias("year"),
@@ -190,11 +194,13 @@ def location_quotient(panel: DataFrame) -> DataFrame:
     valid = F.lit(True)
     for c in cols:
         valid = valid & c.isNotNull() & (c >= 0)
-    rows = panel.where(valid).select(
-        "municipality_code",
-        "year",
-        *[F.col(f"{s}_value").alias(s) for s in SECTORS],
-        (cols[0] + cols[1] + cols[2] + cols[3]).alias("_tot"),
+    rows = materialize(
+        panel.where(valid).select(
+            "municipality_code",
+            "year",
+            *[F.col(f"{s}_value").alias(s) for s in SECTORS],
+            (cols[0] + cols[1] + cols[2] + cols[3]).alias("_tot"),
+        )
     )
     national = rows.groupBy("year").agg(
         *[F.sum(s).alias(f"_n_{s}") for s in SECTORS], F.sum("_tot").alias("_n_tot")
@@ -231,6 +237,7 @@ def shift_share(panel: DataFrame, states: DataFrame, start: int = 2010, end: int
         F.coalesce(F.sum(F.when(F.col("year") == start, F.col("v"))), F.lit(0.0)).alias("base_value"),
         F.coalesce(F.sum(F.when(F.col("year") == end, F.col("v"))), F.lit(0.0)).alias("end_value"),
     )
+    e = materialize(e)
     by_sector = e.groupBy("sector").agg(
         F.sum("base_value").alias("_sb"), F.sum("end_value").alias("_se")
     )

@@ -49,6 +49,17 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return _join(run_folder(spark, name), uuid.uuid4().hex)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a plan that reads it more than once.
+
+    With adaptive execution Spark does not always reuse an exchange between
+    two branches of one plan, so a silver or panel table used twice would be
+    rebuilt from the raw scan twice.  Writing it once to the shared
+    checkpoint folder is cheaper than a second scan and shuffle of the raw
+    rows, and the copy survives lost executors."""
+    return reliable_checkpoint(df)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

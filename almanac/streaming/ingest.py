@@ -163,10 +163,12 @@ def _revision_state_fn():
         import pandas as pd
 
         code, year = key
-        frames = list(batches)
+        # Copies of a line collapse chunk by chunk, so a key repeated in very
+        # many rows never holds more than its distinct values in memory.
+        frames = [b.drop_duplicates(["file_id", "arrived_us", "value"]) for b in batches]
         if not frames:
             return
-        rows = pd.concat(frames, ignore_index=True)
+        rows = pd.concat(frames, ignore_index=True).drop_duplicates(["file_id", "arrived_us", "value"])
         rows = rows.sort_values(["arrived_us", "file_id"], na_position="first", kind="stable")
         seen = state.exists
         last = state.get[1] if seen else None

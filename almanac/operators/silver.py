@@ -7,7 +7,7 @@ apart, and repeated raw rows add up.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,15 +46,29 @@ def cleaned_rows(
     entity: str = "municipality_name",
     year: str = "year",
     value: str = "agro_value",
+    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """One (entity, year, value) row per raw row, before the value filter."""
+    """One (entity, year, value) row per raw row, before the value filter.
+    ``extra_keys`` are raw columns kept as they are, ahead of the others."""
     return raw.select(
+        *extra_keys,
         clean_name(entity).alias("entity"),
         read_year(year).alias("year"),
         read_figure(value).alias("value"),
     )
 
 
+def summed(value: str = "value", scale: int | None = None) -> F.Column:
+    """Sum of a double column.  With ``scale`` the values are rounded to
+    that many decimals and summed exactly as decimals, then returned as a
+    double: the result no longer depends on the order rows are added in.
+    Such a sum cannot carry NaN or infinity."""
+    if scale is None:
+        return F.sum(value)
+    exact = F.round(F.col(value), scale).cast(f"decimal(38,{scale})")
+    return F.sum(exact).cast("double")
+
+
 def kept_by_value(rows: DataFrame) -> DataFrame:
     """Keep rows whose value reads as a number >= 0 (zero kept)."""
     return rows.where(F.col("value") >= 0)
@@ -65,15 +79,21 @@ def to_silver(
     entity: str = "municipality_name",
     year: str = "year",
     value: str = "agro_value",
+    scale: int | None = None,
+    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Silver: the kept rows summed per (entity, year); NULL entity or year
     form groups of their own.  Planned as a partial (map-side) and a final
-    hash aggregate, so a hot name costs one row per task before the shuffle."""
+    hash aggregate, so a hot name costs one row per task before the shuffle.
+
+    The key is the cleaned name alone, so different places sharing a name
+    merge; ``extra_keys`` (for example ``["municipality_code"]``) keeps them
+    apart.  ``scale`` sums exactly as decimals (see :func:`summed`)."""
     present = raw.where(F.col(value).isNotNull())  # reaches the scan as a pushed filter
     return (
-        kept_by_value(cleaned_rows(present, entity, year, value))
-        .groupBy("entity", "year")
-        .agg(F.sum("value").alias("value"))
+        kept_by_value(cleaned_rows(present, entity, year, value, extra_keys))
+        .groupBy(*extra_keys, "entity", "year")
+        .agg(summed("value", scale).alias("value"))
     )
 
 

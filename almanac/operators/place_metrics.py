@@ -386,3 +386,64 @@ def stratified_sample(panel: DataFrame, fraction: float = 0.01, seed: int = 17)
     return panel.where(draw < int(round(fraction * scale))).select(
         "municipality_code", "year", "state", "gdp_value"
     )
+
+
+def silver_by_code(panel: DataFrame) -> DataFrame:
+    """Agriculture value per municipality code and year from the current
+    panel, with the cleaned written name.  Keyed by code, so places sharing
+    a name stay apart; rows whose value is NULL or negative are dropped."""
+    from almanac.functions import clean_name
+
+    return panel.where(F.col("agro_value") >= 0).select(
+        "municipality_code", "year", clean_name("municipality_name").alias("entity"),
+        F.col("agro_value").alias("value"),
+    )
+
+
+def revision_impact(keyed: DataFrame) -> DataFrame:
+    """How later deliveries moved each year's GDP: per year, the place-years
+    reported, how many have a current GDP different from their first
+    release, both totals and the revision in percent of the first release.
+
+    ``keyed`` is raw rows with readable keys, their arrival and GDP as a
+    double.  First and current release per place-year are one aggregate
+    (earliest and latest arrival; a file missing from the manifest counts as
+    earliest), merged from per-task partials."""
+    known = F.col("arrived_at").isNotNull()
+    order_first = F.struct(known.cast("int"), F.col("arrived_at"), -F.col("file_id"))
+    order_last = F.struct(known.cast("int"), F.col("arrived_at"), F.col("file_id"))
+    per_key = keyed.groupBy("municipality_code", "year").agg(
+        F.min_by("gdp_value", order_first).alias("_first"),
+        F.max_by("gdp_value", order_last).alias("_current"),
+    )
+    changed = ~F.col("_first").eqNullSafe(F.col("_current"))
+    agg = per_key.groupBy("year").agg(
+        F.count(F.lit(1)).alias("place_years"),
+        F.count_if(changed).alias("revised"),
+        F.sum("_first").alias("first_total"),
+        F.sum("_current").alias("current_total"),
+    )
+    return agg.withColumn(
+        "revision_pct",
+        F.try_divide(F.col("current_total") - F.col("first_total"), F.col("first_total")) * 100,
+    )
+
+
+def state_year_growth(totals: DataFrame) -> DataFrame:
+    """GDP growth of each state against exactly the previous calendar year,
+    from the state totals (a few dozen years per state)."""
+    w = Window.partitionBy("state_code").orderBy("year")
+    lagged = totals.select(
+        "state_code",
+        "year",
+        F.col("gdp_total").alias("gdp"),
+        F.lag("year").over(w).alias("_py"),
+        F.lag("gdp_total").over(w).alias("prev_gdp"),
+    )
+    return lagged.where((F.col("_py") == F.col("year") - 1) & F.col("gdp").isNotNull() & F.col("prev_gdp").isNotNull()).select(
+        "state_code",
+        "year",
+        "gdp",
+        "prev_gdp",
+        (F.try_divide(F.col("gdp") - F.col("prev_gdp"), F.col("prev_gdp")) * 100).alias("growth_pct"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almanac.operators import place_metrics as pm
 from almanac.operators.panel import current_panel
-from almanac.plans.reference_sql import PANEL_CTE
+from almanac.plans.reference_sql import PANEL_CTE, figure_sql, year_sql
 from almanac.sources import read_raw, read_table
 
 STATE_JOIN = """
@@ -245,3 +245,49 @@ FROM r a LEFT JOIN r b ON a.municipality_code = b.municipality_code AND b.year =
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-percent Bernoulli sample of the current panel."""
     return pm.stratified_sample(panel(spark, data_dir), 0.01)
+
+
+def silver_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agriculture value per municipality code and year (homonyms apart)."""
+    return pm.silver_by_code(panel(spark, data_dir))
+
+
+SILVER_BY_CODE_SQL = "WITH" + PANEL_CTE + """
+SELECT municipality_code, year, upper(trim(municipality_name, ' ')) AS entity, agro_value AS value
+FROM panel WHERE agro_value >= 0"""
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How revisions and re-sent files moved each year's GDP total."""
+    from almanac.functions import read_figure
+    from almanac.operators.panel import keyed_rows, with_arrival
+
+    rows = with_arrival(keyed_rows(read_raw(spark, data_dir)), read_table(spark, data_dir, "source_files"))
+    return pm.revision_impact(rows.withColumn("gdp_value", read_figure("gdp_value")))
+
+
+REVISION_IMPACT_SQL = f"""
+WITH k AS (
+  SELECT r.municipality_code, {year_sql('r.year')} AS year, r.file_id, f.arrived_at, {figure_sql('r.gdp_value')} AS gdp
+  FROM accounts_raw r LEFT JOIN source_files f USING (file_id)),
+o AS (SELECT *,
+  row_number() OVER (PARTITION BY municipality_code, year ORDER BY arrived_at ASC NULLS FIRST, file_id ASC) AS first_rn,
+  row_number() OVER (PARTITION BY municipality_code, year ORDER BY arrived_at DESC NULLS LAST, file_id DESC) AS last_rn
+  FROM k WHERE municipality_code IS NOT NULL AND year IS NOT NULL),
+p AS (SELECT municipality_code, year, max(CASE WHEN first_rn = 1 THEN gdp END) AS f,
+  max(CASE WHEN last_rn = 1 THEN gdp END) AS c FROM o GROUP BY municipality_code, year)
+SELECT year, count(*) AS place_years, count(*) FILTER (WHERE f IS DISTINCT FROM c) AS revised,
+  sum(f) AS first_total, sum(c) AS current_total, (sum(c) - sum(f)) / NULLIF(sum(f), 0) * 100 AS revision_pct
+FROM p GROUP BY year"""
+
+
+def state_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GDP growth of each state against the previous calendar year."""
+    return pm.state_year_growth(pm.state_year_totals(panel(spark, data_dir), _states(spark, data_dir)))
+
+
+STATE_YEAR_GROWTH_SQL = "WITH" + PANEL_CTE + "," + STATE_JOIN + """,
+t AS (SELECT state_code, year, sum(gdp_value) AS gdp FROM stated GROUP BY state_code, year)
+SELECT a.state_code, a.year, a.gdp, b.gdp AS prev_gdp, (a.gdp - b.gdp) / NULLIF(b.gdp, 0) * 100 AS growth_pct
+FROM t a JOIN t b ON a.state_code IS NOT DISTINCT FROM b.state_code AND b.year = a.year - 1
+WHERE a.gdp IS NOT NULL AND b.gdp IS NOT NULL"""

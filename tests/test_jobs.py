@@ -106,6 +106,8 @@ def test_merge_by_code_restarts_and_matches_latest_revision(spark, small_dir):
     again = merge.merge_by_code(spark, raw, files, root)
     want = panel_reports.latest_revision(spark, small_dir).select(*merge.TARGET_COLUMNS)
     assert rows(final) == rows(again) == rows(want)
+    batched = merge.merge_by_code(spark, raw, files, fresh_folder(spark, "merge-batched"), files_per_step=5)
+    assert rows(batched) == rows(want)
 
 
 def test_reject_reasons_complement_kept_rows(spark, small_dir):

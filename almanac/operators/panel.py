@@ -41,33 +41,53 @@ def with_arrival(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.join(manifest, "file_id", "left")
 
 
-def current_panel(raw: DataFrame, files: DataFrame, figures_as_double: bool = True) -> DataFrame:
+VALUE_COLUMNS = ["state", "municipality_name", *RAW_FIGURES, "top_activity"]
+
+
+def version_order(columns: list[str] | None = None) -> list:
+    """Latest arrival first, ties by larger file_id.  Differing rows of one
+    file for the same key are then ordered by the value columns in use (raw
+    text, in the fixed order of :data:`VALUE_COLUMNS`).  Rows equal in those
+    columns give the same output, so the result is the same on every run and
+    after a lost task is recomputed, while unused columns are never read."""
+    used = VALUE_COLUMNS if columns is None else [c for c in VALUE_COLUMNS if c in columns]
+    return [
+        F.col("arrived_at").desc_nulls_last(),
+        F.col("file_id").desc(),
+        *[F.col(c).asc_nulls_first() for c in used],
+    ]
+
+
+def current_panel(
+    raw: DataFrame,
+    files: DataFrame,
+    columns: list[str] | None = None,
+    figures_as_double: bool = True,
+) -> DataFrame:
     """Resolve overlapping vintages and re-sent files into the current panel.
 
-    One shuffle on (code, year); each group holds only the few versions of one
+    ``columns`` names the value columns the caller needs (all by default);
+    only those, the keys, file_id and vintage are read and returned.  One
+    shuffle on (code, year); each group holds only the few versions of one
     place-year, and the rank filter is planned as a group limit that already
     runs before the shuffle.
     """
-    rows = with_arrival(keyed_rows(raw), files)
-    latest = Window.partitionBy("municipality_code", "year").orderBy(
-        F.col("arrived_at").desc_nulls_last(), F.col("file_id").desc()
+    used = VALUE_COLUMNS if columns is None else [c for c in VALUE_COLUMNS if c in columns]
+    unknown = set(columns or []) - set(VALUE_COLUMNS)
+    if unknown:
+        raise ValueError(f"unknown panel columns: {sorted(unknown)}")
+    rows = with_arrival(
+        keyed_rows(raw.select("file_id", "year", "municipality_code", *used)), files
     )
+    latest = Window.partitionBy("municipality_code", "year").orderBy(*version_order(used))
     ranked = rows.withColumn("_version", F.row_number().over(latest)).where(
         F.col("_version") == 1
     )
-    figures = [
-        (read_figure(c) if figures_as_double else F.col(c)).alias(c) for c in RAW_FIGURES
+    out = [
+        (read_figure(c) if figures_as_double else F.col(c)).alias(c) if c in RAW_FIGURES else F.col(c)
+        for c in used
     ]
-    return ranked.select(
-        "municipality_code",
-        "year",
-        "file_id",
-        "vintage",
-        "state",
-        "municipality_name",
-        *figures,
-        "top_activity",
-    )
+    return ranked.select("municipality_code", "year", "file_id", "vintage", *out)
 
 
 def with_state(panel: DataFrame, states: DataFrame) -> DataFrame:

@@ -400,22 +400,16 @@ def silver_by_code(panel: DataFrame) -> DataFrame:
     )
 
 
-def revision_impact(keyed: DataFrame) -> DataFrame:
+def revision_impact(first_release: DataFrame, panel: DataFrame) -> DataFrame:
     """How later deliveries moved each year's GDP: per year, the place-years
     reported, how many have a current GDP different from their first
     release, both totals and the revision in percent of the first release.
 
-    ``keyed`` is raw rows with readable keys, their arrival and GDP as a
-    double.  First and current release per place-year are one aggregate
-    (earliest and latest arrival; a file missing from the manifest counts as
-    earliest), merged from per-task partials."""
-    known = F.col("arrived_at").isNotNull()
-    order_first = F.struct(known.cast("int"), F.col("arrived_at"), -F.col("file_id"))
-    order_last = F.struct(known.cast("int"), F.col("arrived_at"), F.col("file_id"))
-    per_key = keyed.groupBy("municipality_code", "year").agg(
-        F.min_by("gdp_value", order_first).alias("_first"),
-        F.max_by("gdp_value", order_last).alias("_current"),
-    )
+    ``first_release`` holds each place-year's earliest delivered row (see
+    :func:`first_releases`); ``panel`` its current row."""
+    first = first_release.select("municipality_code", "year", F.col("gdp_value").alias("_first"))
+    current = panel.select("municipality_code", "year", F.col("gdp_value").alias("_current"))
+    per_key = first.join(current, ["municipality_code", "year"])
     changed = ~F.col("_first").eqNullSafe(F.col("_current"))
     agg = per_key.groupBy("year").agg(
         F.count(F.lit(1)).alias("place_years"),
@@ -429,6 +423,26 @@ def revision_impact(keyed: DataFrame) -> DataFrame:
     )
 
 
+def first_releases(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """The earliest delivered row of each place-year (a file missing from
+    the manifest counts as earliest), GDP read as a double; ties broken as in
+    the current panel on the GDP text, so the pick is deterministic."""
+    from almanac.functions import read_figure
+    from almanac.operators.panel import keyed_rows, with_arrival
+
+    rows = with_arrival(keyed_rows(raw.select("file_id", "year", "municipality_code", "gdp_value")), files)
+    earliest = Window.partitionBy("municipality_code", "year").orderBy(
+        F.col("arrived_at").asc_nulls_first(),
+        F.col("file_id").asc(),
+        F.col("gdp_value").asc_nulls_first(),
+    )
+    return (
+        rows.withColumn("_rn", F.row_number().over(earliest))
+        .where(F.col("_rn") == 1)
+        .select("municipality_code", "year", read_figure("gdp_value").alias("gdp_value"))
+    )
+
+
 def state_year_growth(totals: DataFrame) -> DataFrame:
     """GDP growth of each state against exactly the previous calendar year,
     from the state totals (a few dozen years per state)."""

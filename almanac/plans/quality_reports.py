@@ -40,7 +40,7 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     The rejected rows are written to the run's quarantine table (replacing
     earlier content) and the table is returned as read back."""
     rejected = quality.rejected_rows(read_raw(spark, data_dir))
-    path = run_folder(spark, "quarantine/accounts_raw")
+    path = run_folder(spark, "quarantine/accounts_raw", data_dir)
     write_lake_table(rejected, path)
     stored = spark.read.parquet(path)
     return stored.select(*rejected.columns)

@@ -44,24 +44,37 @@ growth AS (
   FROM lagged WHERE prev_value IS NOT NULL
 )"""
 
-PANEL_CTE = f"""
+VALUE_COLUMNS = [
+    "state", "municipality_name", "agro_value", "industry_value", "services_value",
+    "public_admin_value", "taxes_value", "gdp_value", "top_activity",
+]
+FIGURES = VALUE_COLUMNS[2:8]
+
+
+def tie_break_sql(columns: list[str] | None = None) -> str:
+    used = VALUE_COLUMNS if columns is None else [c for c in VALUE_COLUMNS if c in columns]
+    return "".join(f", {c} ASC NULLS FIRST" for c in used)
+
+
+def panel_cte(columns: list[str] | None = None) -> str:
+    """The current panel restricted to ``columns``, ties broken on them."""
+    used = VALUE_COLUMNS if columns is None else [c for c in VALUE_COLUMNS if c in columns]
+    values = ",\n         ".join(f"{figure_sql(c)} AS {c}" if c in FIGURES else c for c in used)
+    values = (",\n         " + values) if values else ""
+    return f"""
 keyed AS (
   SELECT r.*, {year_sql('r.year')} AS year_int, f.arrived_at, f.vintage
   FROM accounts_raw r LEFT JOIN source_files f USING (file_id)
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY municipality_code, year_int
-                               ORDER BY arrived_at DESC NULLS LAST, file_id DESC) AS rn
+                               ORDER BY arrived_at DESC NULLS LAST, file_id DESC{tie_break_sql(used)}) AS rn
   FROM keyed WHERE municipality_code IS NOT NULL AND year_int IS NOT NULL
 ),
 panel AS (
-  SELECT municipality_code, year_int AS year, file_id, vintage, state, municipality_name,
-         {figure_sql('agro_value')} AS agro_value,
-         {figure_sql('industry_value')} AS industry_value,
-         {figure_sql('services_value')} AS services_value,
-         {figure_sql('public_admin_value')} AS public_admin_value,
-         {figure_sql('taxes_value')} AS taxes_value,
-         {figure_sql('gdp_value')} AS gdp_value,
-         top_activity
+  SELECT municipality_code, year_int AS year, file_id, vintage{values}
   FROM ranked WHERE rn = 1
 )"""
+
+
+PANEL_CTE = panel_cte()

@@ -20,7 +20,7 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the slowly changing name and state history of every place,
     replacing the earlier table, and return it as read back."""
-    path = run_folder(spark, "register/history")
+    path = run_folder(spark, "register/history", data_dir)
     write_lake_table(history(spark, data_dir), path)
     return spark.read.parquet(path).select(
         "municipality_code", "valid_from", "valid_to", "name", "state_code"
@@ -29,7 +29,7 @@ def register_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_as_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place-year's written name against the register name of that year."""
-    return register.name_as_of_year(panel(spark, data_dir), history(spark, data_dir))
+    return register.name_as_of_year(panel(spark, data_dir, ["municipality_name"]), history(spark, data_dir))
 
 
 def homonym_report(spark: SparkSession, data_dir: str) -> DataFrame:

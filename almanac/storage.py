@@ -9,6 +9,7 @@ reliable checkpoints).  When a session has no such folder, one is derived from
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +35,24 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A folder for ``name`` that is private to this Spark application.
+def run_folder(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A folder for ``name`` that is private to this Spark application and,
+    when given, to the ``source`` its content is built from.
 
-    Reruns inside one application address the same folder, so overwrite
-    semantics can be observed; other applications never collide with it.
+    Reruns inside one application on the same source address the same
+    folder, so overwrite and restart semantics can be observed; other
+    applications and other sources never collide with it.
     """
     app = spark.sparkContext.applicationId
-    return _join(shared_root(spark), f"almanac-{app}", name)
+    parts = [f"almanac-{app}"]
+    if source is not None:
+        parts.append(f"src-{source_tag(source)}")
+    return _join(shared_root(spark), *parts, name)
+
+
+def source_tag(source: str) -> str:
+    """A short stable tag naming a source folder."""
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:

@@ -44,7 +44,7 @@ def test_warehouse_load_and_refresh(spark, small_dir):
     }
     for t in medallion.WAREHOUSE_LOAD_ORDER:
         assert first[f"warehouse.{t}"] == first[t]
-    url, props = medallion.default_warehouse(spark)
+    url, props = medallion.default_warehouse(spark, small_dir)
     stored = read_jdbc(spark, url, "top_entities", props)
     assert sorted(stored.columns) == sorted(medallion.GOLD_COLUMNS["top_entities"])
 

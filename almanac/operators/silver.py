@@ -1,8 +1,8 @@
 """Bronze to silver: clean raw rows and consolidate them per entity and year.
 
-The silver key is the cleaned written name alone, as in the source job:
-different places sharing a name merge, composed and decomposed accents stay
-apart, and repeated raw rows add up.
+The silver key is the cleaned written name alone: different places sharing
+a name merge (pass ``extra_keys`` to keep them apart), composed and
+decomposed accents stay apart, and repeated raw rows add up.
 """
 
 from __future__ import annotations

@@ -17,6 +17,13 @@ from almanac.plans.reference_sql import PANEL_CTE, SILVER_CTE
 from tests.compare import duck
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def any_dir(request):
+    from tests.conftest import data_root
+
+    return f"{data_root()}/{request.param}"
+
+
 def silver_pd(data_dir):
     return duck(data_dir).execute("WITH" + SILVER_CTE + " SELECT * FROM silver").fetchdf()
 
@@ -33,9 +40,9 @@ def _year_key(y):
     return None if pd.isna(y) else int(y)
 
 
-def test_approx_distinct_names(spark, mid_dir):
-    exact = Counter(_year_key(y) for y in silver_pd(mid_dir)["year"])
-    got = {r.year: r.entities_approx for r in silver_reports.approx_distinct_names(spark, mid_dir).collect()}
+def test_approx_distinct_names(spark, any_dir):
+    exact = Counter(_year_key(y) for y in silver_pd(any_dir)["year"])
+    got = {r.year: r.entities_approx for r in silver_reports.approx_distinct_names(spark, any_dir).collect()}
     assert set(got) == set(exact)
     for y, n in exact.items():
         assert abs(got[y] - n) <= 0.05 * n, (y, got[y], n)
@@ -57,12 +64,12 @@ def test_approx_year_quantiles(spark, mid_dir):
             assert min(abs(lo - target), abs(hi - target)) <= 0.01 * n + 1 or lo <= target <= hi
 
 
-def test_approx_heavy_names(spark, mid_dir):
-    raw = raw_pd(mid_dir)
+def test_approx_heavy_names(spark, any_dir):
+    raw = raw_pd(any_dir)
     n = len(raw)
     names = raw["municipality_name"].dropna().str.strip(" ").str.upper()
     exact = Counter(names)
-    got = {r.name: r.est_rows for r in quality_reports.approx_heavy_names(spark, mid_dir).collect()}
+    got = {r.name: r.est_rows for r in quality_reports.approx_heavy_names(spark, any_dir).collect()}
     for name, c in exact.items():
         if c > 0.001 * n:
             assert name in got
@@ -110,9 +117,9 @@ def _file_contents(raw):
     return out
 
 
-def test_duplicate_file_detection(spark, mid_dir):
-    raw = raw_pd(mid_dir)
-    files = duck(mid_dir).execute("SELECT file_id, arrived_at FROM source_files").fetchdf()
+def test_duplicate_file_detection(spark, any_dir):
+    raw = raw_pd(any_dir)
+    files = duck(any_dir).execute("SELECT file_id, arrived_at FROM source_files").fetchdf()
     arrival = {r.file_id: (r.arrived_at, r.file_id) for r in files.itertuples()}
     contents = _file_contents(raw)
     want = {}
@@ -120,9 +127,10 @@ def test_duplicate_file_detection(spark, mid_dir):
         earlier = [a for a, ca in contents.items() if a in arrival and b in arrival and arrival[a] < arrival[b] and ca == cb]
         if earlier:
             want[b] = min(earlier, key=lambda a: arrival[a])
-    got = {r.file_id: r.original_file_id for r in quality_reports.duplicate_file_detection(spark, mid_dir).collect()}
+    got = {r.file_id: r.original_file_id for r in quality_reports.duplicate_file_detection(spark, any_dir).collect()}
     assert got == want
-    assert got, "the re-sent 2019 file should be found"
+    if not any_dir.endswith("odd"):
+        assert got, "the re-sent 2019 file should be found"
 
 
 def test_duplicate_files_are_verified_exactly(spark):
@@ -145,9 +153,9 @@ def test_duplicate_files_are_verified_exactly(spark):
     assert got == {2: 1}
 
 
-def test_schema_drift_report(spark, mid_dir):
-    files = duck(mid_dir).execute("SELECT file_id, vintage, raw_headers FROM source_files").fetchdf()
-    got = {r.file_id: r for r in quality_reports.schema_drift_report(spark, mid_dir).collect()}
+def test_schema_drift_report(spark, any_dir):
+    files = duck(any_dir).execute("SELECT file_id, vintage, raw_headers FROM source_files").fetchdf()
+    got = {r.file_id: r for r in quality_reports.schema_drift_report(spark, any_dir).collect()}
     assert set(got) == set(files["file_id"])
     for f in files.itertuples():
         names = [h.strip().lower().replace(" ", "_").replace(",", "") for h in f.raw_headers]
@@ -158,8 +166,8 @@ def test_schema_drift_report(spark, mid_dir):
         assert r.vintage == f.vintage
 
 
-def test_name_code_components(spark, mid_dir):
-    raw = raw_pd(mid_dir).dropna(subset=["municipality_code", "municipality_name"])
+def test_name_code_components(spark, any_dir):
+    raw = raw_pd(any_dir).dropna(subset=["municipality_code", "municipality_name"])
     parent = {}
 
     def find(x):
@@ -181,7 +189,7 @@ def test_name_code_components(spark, mid_dir):
         for c in codes:
             want[c] = (min(codes), len(codes), len(names))
     got = {r.municipality_code: (r.component_id, r.n_codes, r.n_names)
-           for r in register_reports.name_code_components(spark, mid_dir).collect()}
+           for r in register_reports.name_code_components(spark, any_dir).collect()}
     assert got == want
 
 
@@ -213,9 +221,11 @@ def history_pd(data_dir):
         for c in mine.itertuples():
             y = max(int(c.effective_year), start)
             e = events.setdefault(y, {})
-            if c.change_type == "rename":
+            # A change without its new value starts an interval that keeps
+            # the previous name or state.
+            if c.change_type == "rename" and not pd.isna(c.new_name):
                 e["name"] = c.new_name
-            else:
+            elif c.change_type == "state_transfer" and not pd.isna(c.new_state_code):
                 e["state"] = int(c.new_state_code)
         years = sorted(events)
         name, state = None, None
@@ -226,14 +236,14 @@ def history_pd(data_dir):
     return out
 
 
-def test_register_history(spark, mid_dir):
+def test_register_history(spark, any_dir):
     got = {(r.municipality_code, r.valid_from): (r.valid_to, r.name, r.state_code)
-           for r in register_reports.register_history(spark, mid_dir).collect()}
-    assert got == history_pd(mid_dir)
+           for r in register_reports.register_history(spark, any_dir).collect()}
+    assert got == history_pd(any_dir)
 
 
-def test_homonym_report(spark, mid_dir):
-    hist = history_pd(mid_dir)
+def test_homonym_report(spark, any_dir):
+    hist = history_pd(any_dir)
     holders = defaultdict(set)
     states = defaultdict(set)
     for (code, frm), (to, name, state) in hist.items():
@@ -242,18 +252,18 @@ def test_homonym_report(spark, mid_dir):
             holders[key].add(code)
             states[key].add(state)
     want = {k: (len(v), len(states[k])) for k, v in holders.items() if len(v) >= 2}
-    got = {(r.name, r.year): (r.codes, r.states) for r in register_reports.homonym_report(spark, mid_dir).collect()}
+    got = {(r.name, r.year): (r.codes, r.states) for r in register_reports.homonym_report(spark, any_dir).collect()}
     assert got == want
 
 
-def test_name_to_code(spark, mid_dir):
-    hist = history_pd(mid_dir)
+def test_name_to_code(spark, any_dir):
+    hist = history_pd(any_dir)
     valid = defaultdict(set)
     for (code, frm), (to, name, _) in hist.items():
         for y in range(frm, (to or 2100)):
             valid[(name.strip(" ").upper(), y)].add(code)
-    s = silver_pd(mid_dir).dropna(subset=["entity", "year"])
-    got = {(r.entity, r.year): (tuple(r.codes), r.match) for r in register_reports.name_to_code(spark, mid_dir).collect()}
+    s = silver_pd(any_dir).dropna(subset=["entity", "year"])
+    got = {(r.entity, r.year): (tuple(r.codes), r.match) for r in register_reports.name_to_code(spark, any_dir).collect()}
     assert len(got) == len(s)
     for e, y in zip(s["entity"], s["year"]):
         codes = tuple(sorted(valid.get((e, int(y)), ())))
@@ -261,18 +271,18 @@ def test_name_to_code(spark, mid_dir):
         assert got[(e, int(y))] == (codes, match)
 
 
-def test_name_as_of_year(spark, mid_dir):
+def test_name_as_of_year(spark, any_dir):
     import unicodedata
 
     def fold(s):
         return None if s is None else unicodedata.normalize("NFC", unicodedata.normalize("NFC", s.strip()).casefold())
 
-    hist = history_pd(mid_dir)
+    hist = history_pd(any_dir)
     by_code = defaultdict(list)
     for (code, frm), (to, name, _) in hist.items():
         by_code[code].append((frm, to, name))
-    panel = panel_pd(mid_dir)
-    got = {(r.municipality_code, r.year): r for r in register_reports.name_as_of_year(spark, mid_dir).collect()}
+    panel = panel_pd(any_dir)
+    got = {(r.municipality_code, r.year): r for r in register_reports.name_as_of_year(spark, any_dir).collect()}
     assert len(got) == len(panel)
     for p in panel.itertuples():
         reg = next((n for f, t, n in by_code.get(p.municipality_code, []) if f <= p.year and (t is None or p.year < t)), None)

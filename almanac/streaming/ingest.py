@@ -163,28 +163,27 @@ def _revision_state_fn():
         import pandas as pd
 
         code, year = key
+        cols = ["file_id", "arrived_us", "agro_text", "value"]
         # Copies of a line collapse chunk by chunk, so a key repeated in very
-        # many rows never holds more than its distinct values in memory.
-        frames = [b.drop_duplicates(["file_id", "arrived_us", "value"]) for b in batches]
+        # many rows never holds more than its distinct rows in memory.
+        frames = [b[cols].drop_duplicates() for b in batches]
         if not frames:
             return
-        rows = pd.concat(frames, ignore_index=True).drop_duplicates(["file_id", "arrived_us", "value"])
-        rows = rows.sort_values(["arrived_us", "file_id"], na_position="first", kind="stable")
+        rows = pd.concat(frames, ignore_index=True).drop_duplicates()
+        # One value per file: the row whose raw text sorts first (NULL first).
+        rows = rows.sort_values(
+            ["arrived_us", "file_id", "agro_text"], na_position="first", kind="stable"
+        ).drop_duplicates(["file_id"], keep="first")
         seen = state.exists
         last = state.get[1] if seen else None
-        if last is not None and isinstance(last, float) and math.isnan(last):
+        if isinstance(last, float) and math.isnan(last):
             last = None
         out = []
-        for file_id, part in rows.groupby("file_id", sort=False):
-            values = []
-            for v in part["value"].tolist():
-                v = None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
-                if v not in values:
-                    values.append(v)
-            for v in values:
-                if seen and v != last:
-                    out.append((code, year, int(file_id), last, v))
-                seen, last = True, v
+        for r in rows.itertuples(index=False):
+            v = None if r.value is None or (isinstance(r.value, float) and math.isnan(r.value)) else float(r.value)
+            if seen and v != last:
+                out.append((code, year, int(r.file_id), last, v))
+            seen, last = True, v
         state.update((True, last))
         if out:
             yield pd.DataFrame(out, columns=["municipality_code", "year", "file_id", "old_value", "new_value"])
@@ -196,14 +195,20 @@ def keyed_values(stream: DataFrame, files: DataFrame) -> DataFrame:
     """(code, year, file_id, value) of each streamed row with its arrival."""
     manifest = files.select("file_id", F.unix_micros("arrived_at").alias("arrived_us"))
     rows = keyed_rows(stream).select(
-        "municipality_code", "year", "file_id", read_figure("agro_value").alias("value")
+        "municipality_code",
+        "year",
+        "file_id",
+        F.col("agro_value").alias("agro_text"),
+        read_figure("agro_value").alias("value"),
     )
     return rows.join(manifest, "file_id", "left")
 
 
 def start_late_revisions(stream: DataFrame, files: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Emit a revision whenever a file brings a place-year value different
-    from the last one seen; the last value per key is kept as group state."""
+    from the last one seen; the last value per key is kept as group state.
+    A file gives at most one record per key: when it holds different values
+    for the key, the row whose raw text sorts first counts."""
     revisions = keyed_values(stream, files).groupBy("municipality_code", "year").applyInPandasWithState(
         _revision_state_fn(),
         outputStructType=REVISIONS,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.operators import headers, profile, quality
@@ -9,6 +11,8 @@ from almanac.plans.reference_sql import figure_sql
 from almanac.sources import read_raw, read_table, write_lake_table
 from almanac.storage import run_folder
 
+LOG = logging.getLogger("almanac.quality")
+
 RAW_COLS = (
     "file_id, year, state, municipality_code, municipality_name, agro_value, industry_value, "
     "services_value, public_admin_value, taxes_value, gdp_value, top_activity"
@@ -38,11 +42,14 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw rows the silver step drops, with the reason.
 
     The rejected rows are written to the run's quarantine table (replacing
-    earlier content) and the table is returned as read back."""
+    earlier content), the rows per reason are logged, and the table is
+    returned as read back."""
     rejected = quality.rejected_rows(read_raw(spark, data_dir))
     path = run_folder(spark, "quarantine/accounts_raw", data_dir)
     write_lake_table(rejected, path)
     stored = spark.read.parquet(path)
+    for r in quality.reason_counts(stored).collect():
+        LOG.info("quarantined %d rows: %s", r.rows, r.reason)
     return stored.select(*rejected.columns)
 
 

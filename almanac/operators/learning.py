@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.operators.place_metrics import SECTORS, sector_mix
+from almanac.storage import materialize
 
 SHARES = [f"{s}_share" for s in SECTORS]
 
@@ -26,7 +27,7 @@ def place_profiles(panel: DataFrame) -> DataFrame:
 
 def profile_clusters(panel: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Cluster places into ``k`` economic profiles by mean sector shares."""
-    profiles = place_profiles(panel)
+    profiles = materialize(place_profiles(panel))
     features = VectorAssembler(inputCols=SHARES, outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     scored = model.transform(features)
@@ -40,7 +41,8 @@ def activity_features(panel: DataFrame) -> DataFrame:
     rows = panel.select(
         "municipality_code", "year", F.upper(F.trim("state")).alias("state_key"), "top_activity"
     ).join(mix, ["municipality_code", "year"])
-    return rows.where(F.col("agro_share").isNotNull()).fillna({"state_key": "?"})
+    # Fitting reads these rows several times (indexers, forest, scoring).
+    return materialize(rows.where(F.col("agro_share").isNotNull()).fillna({"state_key": "?"}))
 
 
 def is_held_out(modulus: int = 5) -> F.Column:

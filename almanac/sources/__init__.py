@@ -8,6 +8,7 @@ from almanac.sources.tables import (
     read_table,
 )
 from almanac.sources.files import from_rows, read_csv, read_lake_table, write_lake_table
+from almanac.sources.landing import read_delivered_csv
 from almanac.sources.warehouse import embedded_warehouse_url, read_jdbc, write_jdbc
 
 __all__ = [
@@ -17,6 +18,7 @@ __all__ = [
     "embedded_warehouse_url",
     "from_rows",
     "read_csv",
+    "read_delivered_csv",
     "read_jdbc",
     "read_lake_table",
     "read_raw",

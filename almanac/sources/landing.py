@@ -42,10 +42,15 @@ def read_delivered_csv(
     files: DataFrame,
     root: str,
     aliases: Mapping[str, str] = HEADER_ALIASES,
+    keep_empty_strings: bool = True,
 ) -> DataFrame:
     """Raw rows of every delivered file under ``root`` (the manifest's paths
     are relative to it).  Columns a file lacks are NULL; extra columns are
-    dropped; rows of a file that does not exist fail the read."""
+    dropped; a missing file fails the read.
+
+    With ``keep_empty_strings`` an unquoted empty field is NULL and a quoted
+    one ("") an empty string, as Spark's own CSV writer writes them; without
+    it both are NULL."""
     root = root.rstrip("/")
     formats = (
         files.groupBy("delimiter", "encoding", "raw_headers")
@@ -62,6 +67,7 @@ def read_delivered_csv(
             .option("sep", fmt.delimiter)
             .option("encoding", CHARSETS.get(fmt.encoding.lower(), fmt.encoding))
             .option("mode", "PERMISSIVE")
+            .option("nullValue", "\u0001" if keep_empty_strings else "")
             .csv([f"{root}/{p}" for p in fmt.paths])
         )
         position = {}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almanac.functions.text import normalise_header_text
-from almanac.sources.tables import RAW_COLUMNS
+from almanac.sources.tables import RAW_COLUMNS, RAW_SCHEMA
 
 # Header spellings seen in deliveries that name a raw column differently
 # once normalised: a doubled inner space in the municipality name header.
@@ -83,9 +83,7 @@ def read_delivered_csv(
             cols.append(value.alias(c))
         parts.append(scan.select(*cols))
     if not parts:
-        return spark.createDataFrame([], "file_id bigint").select(
-            "file_id", *[F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS[1:]]
-        ).where(F.lit(False))
+        return spark.createDataFrame([], RAW_SCHEMA)
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)

@@ -52,3 +52,11 @@ def test_read_delivered_files(spark, tmp_path):
     drift = {r.file_id: (r.missing, r.usable) for r in schema_drift(files).collect()}
     assert drift[1] == (["taxes_value", "top_activity"], True)
     assert drift[3] == (["municipality_name"], False)
+
+
+def test_empty_manifest_gives_the_raw_schema(spark, tmp_path):
+    from almanac.sources.tables import RAW_SCHEMA
+
+    files = spark.createDataFrame([], SCHEMAS["source_files"])
+    out = read_delivered_csv(spark, files, str(tmp_path))
+    assert out.schema == RAW_SCHEMA and out.count() == 0

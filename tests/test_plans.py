@@ -46,8 +46,16 @@ def test_panel_scan_prunes_and_codegen(spark, small_dir):
 
 
 def test_year_ranking_is_not_a_single_task_window(spark, small_dir):
+    """The only window partitioned by year alone runs over the per-slice
+    totals (ordered by slice), never over the entities of a year."""
+    import re
+
     df = silver_reports.rank_changes(spark, small_dir)
-    text = plan(df)
-    for line in text.splitlines():
-        if "Window [" in line and "row_number()" in line:
-            assert "[year" not in line.split("row_number()")[1][:60] or "_slice" in line
+    df.collect()
+    text = re.sub(r"#\d+L?", "", plan(df))
+    specs = re.findall(r"Window \[.*\], \[([^\]]*)\], \[([^\]]*)\]", text)
+    assert specs
+    assert ("_slice, year" in [p for p, _ in specs])
+    for partition, order in specs:
+        if partition == "year":
+            assert order.startswith("_slice"), (partition, order)

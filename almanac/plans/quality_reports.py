@@ -154,8 +154,10 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table's first five rows, unchanged, in its own column order."""
-    _, rows = profile.preview(read_raw(spark, data_dir), 5)
+    """The raw table's first five rows, unchanged, in its own column order;
+    the column names are logged in that order."""
+    names, rows = profile.preview(read_raw(spark, data_dir), 5)
+    LOG.info("columns: %s", ", ".join(names))
     return rows
 
 

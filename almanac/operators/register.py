@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.functions import clean_name, fold_name
+from almanac.operators.components import connected_components
 from almanac.storage import reliable_checkpoint
 
 FIRST_YEAR = 2010
@@ -145,61 +146,32 @@ def name_to_code(silver: DataFrame, history: DataFrame) -> DataFrame:
     return grouped.select("entity", "year", "codes", match.alias("match"))
 
 
-def code_name_components(raw: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected components of the bipartite code-name graph of raw rows.
+def code_name_components(raw: DataFrame) -> DataFrame:
+    """Connected components of the code-name graph of raw rows: two codes are
+    linked when rows carry the same cleaned name for both.
 
-    Min-label propagation with pointer jumping: every round each name takes
-    the smallest label of its codes, each code the smallest label of its
-    names, then jumps to its label's label.  Labels only decrease and stay in
-    the component, so the fixed point is the smallest code of each component;
-    jumping shortens chains geometrically.  Each round is checkpointed to the
-    shared folder so lineage stays short and lost executors recompute little.
+    Every code is linked to the smallest code of each of its names, so a name
+    shared by many codes costs one link per code.
     """
     edges = reliable_checkpoint(
         raw.where(F.col("municipality_code").isNotNull() & F.col("municipality_name").isNotNull())
         .select("municipality_code", clean_name("municipality_name").alias("name"))
         .distinct()
     )
+    smallest = edges.groupBy("name").agg(F.min("municipality_code").alias("first_code"))
+    links = edges.join(smallest, "name").select("municipality_code", "first_code")
+    found = connected_components(links, "municipality_code", "first_code")
     labels = reliable_checkpoint(
-        edges.select("municipality_code").distinct().withColumn("label", F.col("municipality_code"))
+        edges.select("municipality_code").distinct()
+        .join(found.withColumnRenamed("node", "municipality_code"), "municipality_code", "left")
+        .select("municipality_code", F.coalesce("component", "municipality_code").alias("component_id"))
     )
-    for _ in range(max_rounds):
-        name_label = edges.join(labels, "municipality_code").groupBy("name").agg(
-            F.min("label").alias("_nl")
-        )
-        hooked = (
-            edges.join(name_label, "name")
-            .groupBy("municipality_code")
-            .agg(F.min("_nl").alias("_new"))
-            .join(labels, "municipality_code")
-            .select("municipality_code", F.least("_new", "label").alias("label"), F.col("label").alias("_old"))
-        )
-        parent = hooked.select(F.col("municipality_code").alias("_p"), F.col("label").alias("_pl"))
-        jumped = hooked.join(parent, hooked["label"] == parent["_p"], "left").select(
-            "municipality_code",
-            F.least("label", F.coalesce("_pl", "label")).alias("label"),
-            "_old",
-        )
-        jumped = reliable_checkpoint(jumped)
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.select("municipality_code", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_codes"))
-    names = (
-        edges.join(labels, "municipality_code")
-        .groupBy("label")
-        .agg(F.count_distinct("name").alias("n_names"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("n_codes"))
+    names = edges.join(labels, "municipality_code").groupBy("component_id").agg(
+        F.count_distinct("name").alias("n_names")
     )
     return (
-        labels.join(sizes, "label")
-        .join(names, "label")
-        .select(
-            "municipality_code",
-            F.col("label").alias("component_id"),
-            "n_codes",
-            "n_names",
-        )
+        labels.join(sizes, "component_id")
+        .join(names, "component_id")
+        .select("municipality_code", "component_id", "n_codes", "n_names")
     )

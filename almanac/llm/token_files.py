@@ -34,18 +34,28 @@ BITS = 22  # frequencies add up to 2**BITS
 LOW = np.uint64(1 << 31)  # states stay at or above this between ids
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level BPE spells each byte: printable Latin-1 characters stand
+    for themselves, the other bytes for the characters from 256 on."""
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    rest = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
+
+
 class WordTokenizer:
     """Encodes texts word by word, each distinct word once.
 
     Right for tokenizers that drop white space and never join what stands on
     both sides of a space, so that a text's ids are those of its words in
-    order.  Words of ASCII letters go to the tokenizer's BPE model directly if
-    ``lowercase_words`` says that it only lower-cases them.
+    order.  With ``lowercase_words``, words of Latin letters, whatever their
+    case and the stops after them, share the ids of their letters, which come
+    straight from the tokenizer's byte-level BPE model.  That is for tokenizers
+    that lower-case texts and part letters from punctuation.
     """
 
     MOST_WORDS = 1_000_000
-    _BREAKS = str.maketrans("\n\t\r", "   ")
-    _LETTERS = re.compile(r"[A-Za-z]+")
+    _LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+    _SPELLED = _byte_letters()
 
     def __init__(self, path: str, lowercase_words: bool = True):
         from tokenizers import Tokenizer
@@ -56,6 +66,8 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.letters: dict[str, list[int]] = {}
+        self.stops: dict[str, list[int]] = {"": []}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.first = np.zeros(1 << 16, np.int64)
         self.length = np.zeros(1 << 16, np.int64)
@@ -75,18 +87,34 @@ class WordTokenizer:
         self.used += total
         self.known.update(zip(words, range(n, n + len(words))))
 
+    def _ids_of_letters(self, letters: str) -> list[int]:
+        ids = self.letters.get(letters)
+        if ids is None:
+            spelled = letters if letters.isascii() else "".join(map(self._SPELLED.__getitem__, letters.encode()))
+            ids = self.letters[letters] = [t.id for t in self.tokenizer.model.tokenize(spelled)]
+        return ids
+
+    def _ids_of_stops(self, stops: str) -> list[int]:
+        if stops not in self.stops:
+            self.stops[stops] = self.tokenizer.encode(stops, add_special_tokens=False).ids
+        return self.stops[stops]
+
     def _learn(self, words: set[str]) -> None:
-        plain, other = [], []
+        plain, coded, other = [], [], []
         for w in words:
-            (plain if self.lowercase_words and self._LETTERS.fullmatch(w) else other).append(w)
-        model = self.tokenizer.model
-        self._add(plain, [[t.id for t in model.tokenize(w.lower())] for w in plain])
+            found = self._LETTERS.fullmatch(w) if self.lowercase_words else None
+            if found:
+                plain.append(w)
+                coded.append(self._ids_of_letters(found[1].lower()) + self._ids_of_stops(found[2]))
+            else:
+                other.append(w)
+        self._add(plain, coded)
         for i in range(0, len(other), 10_000):
             some = other[i : i + 10_000]
             self._add(some, [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)])
 
     def encode(self, text: str) -> np.ndarray:
-        words = text.translate(self._BREAKS).split(" ")
+        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         new = set(words).difference(self.known)
         if len(self.known) + len(new) > self.MOST_WORDS and self.known:
             self._forget()

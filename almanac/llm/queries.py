@@ -3,10 +3,10 @@ settings; each takes ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm import decontamination, exact_dedup, mixing, similarity_join, token_files
+from almanac.llm import chat, decontamination, exact_dedup, mixing, quality, secrets, similarity_join, token_files
 from almanac.sources.tables import read_table
 from almanac.storage import fresh_folder
 
@@ -42,3 +42,32 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     digest = F.sha2(F.array_join("item_ids", ","), 256)
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated")
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All logged conversations that aren't snapshots of longer ones, rendered."""
+    return chat.format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of secrets in every document."""
+    documents = read_table(spark, data_dir, "documents")
+    found = secrets.find_secrets(documents, secrets.fit_markov(secrets.label_strings(documents)))
+    fixed = F.filter("spans", lambda s: s["kind"] != "random")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *[number(kind) for kind in secrets.FORMATS],
+        F.sha2(secrets.listed_spans(fixed), 256).alias("base_sha256"),
+        secrets.listed_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, and whether it is likely a good one."""
+    documents = read_table(spark, data_dir, "documents")
+    rated = quality.rated_documents(documents, read_table(spark, data_dir, "labels"))
+    graded = quality.grade(documents, quality.train(rated), 2)
+    return graded.withColumn("keep", F.col("p_wanted") >= 0.5)

@@ -31,12 +31,13 @@ from almanac.operators.components import connected_components
 from almanac.storage import fresh_folder, reliable_checkpoint
 
 #: The part of all hashes that is counted.  It must exceed 1 - similarity.
-COUNTED = 0.375
+COUNTED = 0.3125
 ORDERS = 3
 
 
 def _heads(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Per document its set size, a digest of the set and its lowest hashes."""
+    """Per document its set size, how many of its hashes are counted, a digest
+    of the set and its lowest hashes."""
     from hashlib import blake2b
 
     shingler, limit = Shingler(width), np.uint64(int(COUNTED * 2**64))
@@ -120,14 +121,16 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
     spark = documents.sparkSession
     folder = fresh_folder(spark, "similarity_join")
     texts = documents.select("doc_id", whole_text().alias("text"))
-    texts.mapInArrow(
+    # hashing a text again takes less than storing its hashes, which don't compress
+    heads = texts.mapInArrow(
         lambda b: _heads(b, width, percent), "doc_id bigint, n bigint, low bigint, digest string, head array<bigint>"
-    ).write.parquet(f"{folder}/heads")
-    heads = spark.read.parquet(f"{folder}/heads")
+    )
+    heads.drop("head").write.parquet(f"{folder}/documents")
+    listed = spark.read.parquet(f"{folder}/documents")
 
     # equal sets count as one document, the one with the smallest doc_id
     groups = reliable_checkpoint(
-        heads.filter("n > 0").groupBy("digest").agg(
+        listed.filter("n > 0").groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.min("n").alias("n"), F.min("low").alias("low")
         )
     )
@@ -168,7 +171,7 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
     classes = groups.join(final, "doc_id", "left").select(
         "digest", "copies", F.coalesce("component", "doc_id").alias("component_id")
     )
-    out = with_group_facts(heads.select("doc_id", "n", "digest"), classes, "digest", "copies", ["component_id"])
+    out = with_group_facts(listed.select("doc_id", "n", "digest"), classes, "digest", "copies", ["component_id"])
     return out.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

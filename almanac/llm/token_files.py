@@ -17,6 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from almanac.llm.common import whole_text
 from almanac.storage import reliable_checkpoint
 
 BLOCK_IDS = 1 << 18
-LANES = 1024
-BITS = 22  # frequencies add up to 2**BITS
+LANES = 2048
+BITS = 20  # frequencies add up to 2**BITS
 LOW = np.uint64(1 << 31)  # states stay at or above this between ids
 
 
@@ -45,83 +46,77 @@ def _byte_letters() -> dict[int, str]:
 class WordTokenizer:
     """Encodes texts word by word, each distinct word once.
 
-    Right for tokenizers that drop white space and never join what stands on
-    both sides of a space, so that a text's ids are those of its words in
-    order.  With ``lowercase_words``, words of Latin letters, whatever their
-    case and the stops after them, share the ids of their letters, which come
-    straight from the tokenizer's byte-level BPE model.  That is for tokenizers
-    that lower-case texts and part letters from punctuation.
+    Right for byte-level BPE tokenizers that lower-case texts, drop white
+    space, and part letters from punctuation, so that a text's ids are those of
+    its words in order.  Texts within Latin-1 are lower-cased and their full
+    stops and commas set apart first, so that fewer distinct words remain; their
+    letters go straight to the tokenizer's BPE model.
     """
 
-    MOST_WORDS = 1_000_000
-    _LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+    MOST_WORDS = 1_500_000
+    _LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
     _SPELLED = _byte_letters()
 
-    def __init__(self, path: str, lowercase_words: bool = True):
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.lowercase_words = lowercase_words
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.letters: dict[str, list[int]] = {}
-        self.stops: dict[str, list[int]] = {"": []}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.first = np.zeros(1 << 16, np.int64)
         self.length = np.zeros(1 << 16, np.int64)
+        self.symbol = np.zeros(1 << 16, bool)  # words that end in neither letter nor digit
         self.used = 0
 
     def _add(self, words: list[str], coded: list[list[int]]) -> None:
         n, lengths = len(self.known), np.fromiter(map(len, coded), np.int64, len(coded))
-        total = int(lengths.sum())
+        total, end = int(lengths.sum()), len(self.known) + len(words)
         while self.used + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while n + len(words) > len(self.first):
-            self.first = np.concatenate([self.first, np.zeros_like(self.first)])
-            self.length = np.concatenate([self.length, np.zeros_like(self.length)])
-        self.ids[self.used : self.used + total] = [i for ids in coded for i in ids]
-        self.first[n : n + len(words)] = self.used + np.cumsum(lengths) - lengths
-        self.length[n : n + len(words)] = lengths
+        while end > len(self.first):
+            for name in ("first", "length", "symbol"):
+                setattr(self, name, np.concatenate([getattr(self, name), np.zeros_like(getattr(self, name))]))
+        self.ids[self.used : self.used + total] = np.fromiter(chain.from_iterable(coded), np.uint32, total)
+        self.first[n:end] = self.used + np.cumsum(lengths) - lengths
+        self.length[n:end] = lengths
         self.used += total
-        self.known.update(zip(words, range(n, n + len(words))))
-
-    def _ids_of_letters(self, letters: str) -> list[int]:
-        ids = self.letters.get(letters)
-        if ids is None:
-            spelled = letters if letters.isascii() else "".join(map(self._SPELLED.__getitem__, letters.encode()))
-            ids = self.letters[letters] = [t.id for t in self.tokenizer.model.tokenize(spelled)]
-        return ids
-
-    def _ids_of_stops(self, stops: str) -> list[int]:
-        if stops not in self.stops:
-            self.stops[stops] = self.tokenizer.encode(stops, add_special_tokens=False).ids
-        return self.stops[stops]
+        self.known.update(zip(words, range(n, end)))
 
     def _learn(self, words: set[str]) -> None:
-        plain, coded, other = [], [], []
+        letters, other, tokenize = [], [], self.tokenizer.model.tokenize
         for w in words:
-            found = self._LETTERS.fullmatch(w) if self.lowercase_words else None
-            if found:
-                plain.append(w)
-                coded.append(self._ids_of_letters(found[1].lower()) + self._ids_of_stops(found[2]))
-            else:
-                other.append(w)
-        self._add(plain, coded)
+            (letters if self._LETTERS.fullmatch(w) else other).append(w)
+        spelled = [w if w.isascii() else "".join(map(self._SPELLED.__getitem__, w.encode())) for w in letters]
+        self._add(letters, [[t.id for t in tokenize(w)] for w in spelled])
         for i in range(0, len(other), 10_000):
-            some = other[i : i + 10_000]
+            some, n = other[i : i + 10_000], len(self.known)
             self._add(some, [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)])
+            self.symbol[n : len(self.known)] = [w != "" and not w[-1].isalnum() for w in some]
 
-    def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+    def _places(self, words: list[str]) -> np.ndarray:
         new = set(words).difference(self.known)
-        if len(self.known) + len(new) > self.MOST_WORDS and self.known:
-            self._forget()
-            new = set(words)
         if new:
+            if len(self.known) + len(new) > self.MOST_WORDS:
+                self._forget()
+                new = set(words)
             self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def encode(self, text: str) -> np.ndarray:
+        text = text.replace("\n", " ").replace("\t", " ")
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            at = self._places(text.split(" "))
+        else:
+            text = text.lower()
+            at = self._places(f"{text} ".replace(", ", " , ").replace(". ", " . ").split(" "))
+            symbol = self.symbol[at]
+            if (symbol[1:] & symbol[:-1]).any():  # a stop may belong to the symbols before it
+                at = self._places(text.split(" "))
         lengths = self.length[at]
         ends = np.cumsum(lengths)
         return self.ids[np.arange(ends[-1]) + np.repeat(self.first[at] - ends + lengths, lengths)]

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional '.' fraction,
 # optional exponent.  '1,5', 'n/d', '-' and '' do not match.
-PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An integer year after a trailing '.digits' has been dropped.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -35,7 +35,7 @@ def read_year(c: str | Column) -> Column:
     '2015', ' 2015 ' and '2015.0' give 2015; 'x', '20l6', '' and NULL give
     NULL, as does a number outside the int range.
     """
-    text = F.regexp_replace(F.trim(_col(c)), r"\.[0-9]*$", "")
+    text = F.regexp_replace(F.trim(_col(c)), r"\.[0-9]*\z", "")
     return F.when(text.rlike(PLAIN_INTEGER), text.try_cast("int"))
 
 

@@ -25,7 +25,7 @@ def normalise_header(c: str | Column) -> Column:
     """A header cell as a column name: outer whitespace removed, lower-cased,
     every space replaced by '_' (a doubled space gives '__'), commas deleted.
     Accents, dots and other punctuation stay."""
-    stripped = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(_col(c), r"(?U)^[\s\x1C-\x1F]+|[\s\x1C-\x1F]+\z", "")
     return F.regexp_replace(F.regexp_replace(F.lower(stripped), " ", "_"), ",", "")
 
 

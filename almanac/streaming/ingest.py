@@ -33,10 +33,14 @@ REVISIONS = "municipality_code bigint, year int, file_id bigint, old_value doubl
 
 
 def raw_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
-    """Raw rows of files as they land, oldest file first."""
+    """Raw rows of files as they land, oldest file first.
+
+    Files may carry old timestamps, as late or copied ones do: none is
+    skipped for its age, which Spark would do after a week by default."""
     return (
         spark.readStream.schema(RAW_SCHEMA)
         .option("maxFilesPerTrigger", max_files)
+        .option("maxFileAge", "36500d")
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )

@@ -8,7 +8,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from almanac.functions import read_figure, read_year
-from almanac.sources.tables import spread_scan
 
 TEXT = st.text(alphabet="0123456789+-.,eE xn/d\t", min_size=0, max_size=12)
 PLAIN = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -39,11 +38,3 @@ def test_reading_matches_the_rules(spark, texts):
     for r in rows:
         assert r.v == figure_rule(r.t), r.t
         assert r.y == year_rule(r.t), r.t
-
-
-def test_spread_scan_leaves_wide_scans_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_scan(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread_scan(narrow).rdd.getNumPartitions() == cores

@@ -1,5 +1,10 @@
 """Streaming jobs on a made-up landing folder, restarted between files."""
 
+import glob
+import os
+import time
+from urllib.parse import urlparse
+
 from pyspark.sql.types import StringType, StructField, StructType
 
 from almanac.operators.silver import to_silver
@@ -19,13 +24,25 @@ def made_up_files():
     ]
 
 
+def land(spark, rows, path, days_old):
+    """Write a file elsewhere, give it its age, and move it to the landing zone."""
+    aside = f"{path}-aside".replace("/landing/", "/aside/")
+    spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(aside)
+    when = time.time() - days_old * 86400
+    aside, path = urlparse(aside).path, urlparse(path).path
+    for name in glob.glob(f"{aside}/*.parquet"):
+        os.utime(name, (when, when))
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    os.rename(aside, path)
+
+
 def test_silver_ingest_survives_restart(spark):
     run = fresh_folder(spark, "stream-test")
     landing, changes, quarantine, cp = (f"{run}/{p}" for p in ("landing", "changes", "quarantine", "_cp"))
     files = made_up_files()
     queries = []
     for i, rows in enumerate(files):
-        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(f"{landing}/seq={i:03d}")
+        land(spark, rows, f"{landing}/seq={i:03d}", days_old=30 if i == 1 else 0)
         if not queries:
             queries = ingest.start_silver_ingest(ingest.raw_stream(spark, landing), changes, quarantine, cp)
         for q in queries:

@@ -66,7 +66,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def _slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     """One row per slot of the mix: its shard and the block that fills it."""
-    chunk = 1 << 16
+    chunk, parts = 1 << 16, int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     totals = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     drawn = sources.filter("draws > 0").select(
         "source_no", "blocks", "draws",
@@ -76,7 +76,7 @@ def _slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     # a large source is spread over tasks before its draws are listed
     chunks = drawn.withColumn(
         "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(draws - 1) div {chunk}")))
-    ).repartition("source_no", "chunk")
+    ).repartition(parts, "source_no", "chunk")
     last = F.least(F.col("draws"), (F.col("chunk") + 1) * chunk) - 1
     draws = chunks.withColumn("draw", F.explode(F.sequence(F.col("chunk") * chunk, last)))
     slot = shuffled_index(F.col("first_ticket") + F.col("draw"), F.col("slots"), F.lit(seed))

@@ -21,6 +21,7 @@ FORMATS = {"assign": ASSIGNMENT, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-
 SHORTEST_ASSIGNED = 12
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+BACKOFF = 10  # pairs' worth of weight for a character's overall frequency
 STATES = len(ALPHABET) + 1  # 0 stands for every other character
 
 
@@ -54,22 +55,22 @@ def label_strings(documents: DataFrame, most_documents: int = 5000) -> DataFrame
 
 def fit_markov(samples: DataFrame) -> list[float]:
     """For each pair of characters the logarithm of how much likelier a random
-    string is to continue so than an ordinary one.  Every pair counts once more
-    than seen.  Without samples of both kinds all are 0 and nothing is found."""
+    string is to continue so than an ordinary one.  Where few pairs were seen
+    after a character, the next one's overall frequency counts.  Without samples of both kinds all are 0 and nothing is found."""
     counts = (
         samples.select("is_random", F.explode(_steps(F.col("text"))).alias("step"))
         .groupBy("step").agg(F.count_if("is_random").alias("r"), F.count_if(~F.col("is_random")).alias("o"))
     )
     seen = {row.step: (row.r, row.o) for row in counts.collect()}  # at most STATES ** 2 rows
-    table = [[1 + n for n in seen.get(i, (0, 0))] for i in range(STATES * STATES)]
-    if not any(r > 1 for r, _ in table) or not any(o > 1 for _, o in table):
-        return [0.0] * len(table)
-    out = []
-    for a in range(STATES):
-        row = table[a * STATES : (a + 1) * STATES]
-        r, o = (sum(n[k] for n in row) for k in (0, 1))
-        out += [math.log(n[0] / r) - math.log(n[1] / o) for n in row]
-    return out
+    chances = []
+    for kind in (0, 1):
+        table = [[seen.get(a * STATES + b, (0, 0))[kind] for b in range(STATES)] for a in range(STATES)]
+        total = sum(map(sum, table))
+        if not total:
+            return [0.0] * STATES**2
+        alone = [(1 + sum(row[b] for row in table)) / (STATES + total) for b in range(STATES)]
+        chances.append([(n + BACKOFF * p) / (sum(row) + BACKOFF) for row in table for n, p in zip(row, alone)])
+    return [math.log(r) - math.log(o) for r, o in zip(*chances)]
 
 
 def log_ratio(text: Column, model: list[float]) -> Column:
@@ -86,7 +87,8 @@ def find_secrets(documents: DataFrame, model: list[float], threshold: float = 12
 
     Kinds are assign, access, hex and random.  Matches of one format don't
     overlap each other; those of different formats may.  Random strings that
-    touch a match of a fixed format aren't reported again.  NULL counts as the
+    overlap a match of a fixed format aren't reported again, and digits alone
+    pass as a number.  NULL counts as the
     empty text.  doc_ids must be unique; other columns are ignored.
     """
     text = whole_text()
@@ -107,7 +109,7 @@ def find_secrets(documents: DataFrame, model: list[float], threshold: float = 12
     value = F.regexp_extract("hit", ASSIGNMENT, 1)
     counts = (
         F.when(F.col("kind") == "assign", F.length(value) >= SHORTEST_ASSIGNED)
-        .when(F.col("kind") == "random", log_ratio(F.col("hit"), model) >= threshold)
+        .when(F.col("kind") == "random", (log_ratio(F.col("hit"), model) >= threshold) & F.col("hit").rlike("[A-Za-z]"))
         .otherwise(F.col("kind").isNotNull())
     )
     slim = rows.select("doc_id", "i", "kind_no", "kind", "gap", F.length("hit").alias("n"), counts.alias("counts"))

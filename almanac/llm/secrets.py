@@ -19,7 +19,8 @@ from almanac.llm.common import WORD, whole_text
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 FORMATS = {"assign": ASSIGNMENT, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 SHORTEST_ASSIGNED = 12
-CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+SHORTEST_RANDOM = 16
+CANDIDATE = rf"[A-Za-z0-9+/_-]{{{SHORTEST_RANDOM},}}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 BACKOFF = 10  # pairs' worth of weight for a character's overall frequency
 STATES = len(ALPHABET) + 1  # 0 stands for every other character
@@ -37,7 +38,8 @@ def label_strings(documents: DataFrame, most_documents: int = 5000) -> DataFrame
 
     Strings that a fixed format marks as a key are random; the words of a
     bounded sample of documents (those with the lowest hashes of their doc_id)
-    are ordinary, apart from those holding such a string.
+    are ordinary, apart from those holding such a string.  Words long enough to
+    be judged are left out, as a secret among them would teach the model itself.
     """
     text = whole_text()
     keys = F.flatten(F.array(
@@ -49,7 +51,7 @@ def label_strings(documents: DataFrame, most_documents: int = 5000) -> DataFrame
     random = sample.select(F.explode(keys).alias("text")).filter(F.length("text") >= SHORTEST_ASSIGNED)
     marked = "|".join([ASSIGNMENT, FORMATS["access"], FORMATS["hex"]])
     words = F.regexp_extract_all(F.regexp_replace(text, marked, " "), F.lit(WORD), F.lit(0))
-    ordinary = sample.select(F.explode(words).alias("text")).filter(F.length("text") >= 4)
+    ordinary = sample.select(F.explode(words).alias("text")).filter(F.length("text").between(4, SHORTEST_RANDOM - 1))
     return random.withColumn("is_random", F.lit(True)).union(ordinary.withColumn("is_random", F.lit(False)))
 
 

@@ -12,7 +12,7 @@ _IN_WORD = np.ones(256, np.int8)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = 0
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole hash (a 64-bit finaliser)."""
     for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
         x = (x ^ (x >> np.uint64(33))) * np.uint64(factor)
@@ -47,10 +47,10 @@ class Shingler:
         self._powers(len(raw))
         sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(_BYTES[raw] * self.up[: len(raw)], out=sums[1:])
-        words = _mixed((sums[end] - sums[begin]) * self.down[begin] + (end - begin).astype(np.uint64))
+        words = mixed((sums[end] - sums[begin]) * self.down[begin] + (end - begin).astype(np.uint64))
         width = min(self.width, len(words))
         found = np.zeros(len(words) - width + 1, np.uint64)
         for i in range(width):
             found = found * np.uint64(_STEP) + words[i : len(words) - width + 1 + i]
-        found = np.sort(_mixed(found))
+        found = np.sort(mixed(found))
         return found[np.diff(found, prepend=~found[:1]) != 0]

@@ -2,13 +2,19 @@
 
 Two sets with similarity t or more must share a shingle among the first
 n - ceil(t n) + 1 of each, under any order of all shingles.  Here several
-orders apply at once: rare shingles come first in each, ties are broken
-differently, and a pair counts as a candidate only if it passes every order.
+orders apply at once, and a pair counts as a candidate only if it passes every
+one of them.
 
-How rare a shingle is needs a count over the corpus.  Only shingles with low
-hashes are counted; they come before all others in every order, so the first
-places of a set are found among them (or, in a short text, continue in hash
-order).  That leaves the result exact and saves most of the shuffle.
+The place of the first common shingle also bounds how much two sets can have
+in common, so each of the first places has a reach: the largest set that may
+still be similar enough if nothing before that place is shared.
+
+In each order rare shingles come first, so that a passage which many documents
+quote brings no two of them together.  How common a shingle is comes from counts
+over the whole corpus in a table of fixed size, in which shingles share places; a
+wrong guess there changes the order, and so the work, but never the result.  Ties
+are broken by hash, differently in each order, but only within the same part of
+all hashes, so that the first places under all orders overlap.
 
 A large group of near copies would give pairs without end.  So sets that are
 equal count as one, and every document is first compared with one other that
@@ -22,41 +28,89 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.llm.common import broadcast_if_small, whole_text, with_group_facts
-from almanac.llm.shingles import Shingler
+from almanac.llm.shingles import Shingler, mixed
 from almanac.operators.components import connected_components
 from almanac.storage import fresh_folder, reliable_checkpoint
 
-#: The part of all hashes that is counted.  It must exceed 1 - similarity.
-COUNTED = 0.3125
 ORDERS = 3
+REACHES = [f"reach_{i}" for i in range(ORDERS)]
+#: Places of the table of counts, four bytes each.
+PLACES = 1 << 20
+#: The part of all hashes among which the orders differ.
+POOL = 0.28
 
 
-def _heads(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Per document its set size, how many of its hashes are counted, a digest
-    of the set and its lowest hashes."""
+def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Per document its set size and a digest of the set; in the last row, how
+    many shingles of the task's documents fall on each place of the table."""
     from hashlib import blake2b
 
-    shingler, limit = Shingler(width), np.uint64(int(COUNTED * 2**64))
+    shingler, counts = Shingler(width), np.zeros(PLACES, np.uint32)
+    names = ["doc_id", "n", "digest", "counts"]
     for batch in batches:
-        sizes, counted, digests, heads = [], [], [], []
+        sizes, digests = [], []
         for text in batch.column(1):
             found = shingler.hashes(text.as_py())
-            n, low = len(found), int(np.searchsorted(found, limit))
-            first = n - -(-percent * n // 100) + 1 if n else 0
-            sizes.append(n)
-            counted.append(low)
+            np.add.at(counts, _place(found), np.uint32(1))
+            sizes.append(len(found))
             digests.append(blake2b(found.tobytes(), digest_size=16).hexdigest())
-            heads.append(found[: max(low, first)].view(np.int64))
-        ends = np.cumsum([0, *map(len, heads)], dtype=np.int64)
-        flat = np.concatenate(heads) if heads else np.zeros(0, np.int64)
+        columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.nulls(len(sizes), pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names)
+    last = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.string()), pa.array([counts.tobytes()], pa.binary())]
+    yield pa.RecordBatch.from_arrays(last, names)
+
+
+def _place(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(PLACES - 1)).astype(np.int64)
+
+
+def _levels(summaries: DataFrame) -> np.ndarray:
+    """For each place of the table, how common its shingles are: 0 for as many
+    as chance puts there, then one more for every doubling."""
+    counts = (
+        summaries.filter("counts is not null").select("counts").rdd
+        .map(lambda row: np.frombuffer(row[0], np.uint32))
+        .treeAggregate(np.zeros(PLACES, np.uint32), np.add, np.add, depth=4)
+    )
+    mean = counts.mean()
+    return np.log2(1 + np.maximum(counts - mean, 0) / (4 * np.sqrt(mean) + 1)).astype(np.uint8)
+
+
+def _first_places(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The shingles among the first places of each set under any order.
+    ``reach_i`` is the shingle's reach under order i, in thousandths of the set's
+    size and rounded up, or 0 if it isn't among the first places there."""
+    shingler, pool = Shingler(width), np.uint64(int(POOL * 2**64))
+    for batch in batches:
+        lengths, sizes, tokens, reaches = [], [], [np.zeros(0, np.uint64)], [np.zeros((ORDERS, 0), np.int16)]
+        for text in batch.column(1):
+            found = shingler.hashes(text.as_py())
+            n = len(found)
+            reach = np.zeros((ORDERS, n), np.int16)
+            if n:
+                first = n - -(-percent * n // 100) + 1
+                left = n - np.arange(first)
+                by_place = -(-1000 * (left * (100 + percent) // percent - n) // n)
+                outside = found >= pool
+                start = (levels.value[_place(found)].astype(np.uint64) << np.uint64(59)) | (outside.astype(np.uint64) << np.uint64(58))
+                for i in range(ORDERS):
+                    tie = np.where(outside, found, mixed(found + np.uint64(i)))
+                    reach[i, np.argsort(start | (tie >> np.uint64(6)), kind="stable")[:first]] = by_place
+            used = reach.any(axis=0)
+            tokens.append(found[used])
+            reaches.append(reach[:, used])
+            sizes.append(n)
+            lengths.append(len(tokens[-1]))
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(counted, pa.int64()), pa.array(digests, pa.string()),
-             pa.LargeListArray.from_arrays(ends, flat).cast(pa.list_(pa.int64()))],
-            ["doc_id", "n", "low", "digest", "head"],
+            [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.repeat(ids, lengths), pa.int64()),
+             pa.array(np.repeat(np.array(sizes, np.int64), lengths)), *map(pa.array, np.concatenate(reaches, axis=1))],
+            ["token", "doc_id", "n", *REACHES],
         )
 
 
@@ -70,27 +124,6 @@ def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             )
 
 
-def _first_places(heads: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """``token, doc_id, n, orders``: the shingles among the first places of
-    each set that another document has too.  Bit i of ``orders`` is set if the
-    shingle is among them under order i."""
-    tokens = heads.select("doc_id", F.explode("head").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
-    held = tokens.join(shared, "token").join(members.select("doc_id", "n", "low"), "doc_id")
-
-    # hashes are unsigned and were sorted so; flipping the top bit makes them compare alike
-    is_low = F.col("token").bitwiseXOR(F.lit(-(2**63))) < F.lit(int(COUNTED * 2**64) - 2**63)
-    per_doc = Window.partitionBy("doc_id", "is_low")
-    held = held.withColumn("is_low", is_low).withColumn("alone", F.col("low") - F.count(F.lit(1)).over(per_doc))
-    first = F.col("n") - F.expr(f"({percent} * n + 99) div 100") + 1
-    orders = F.lit(0)
-    for i in range(ORDERS):
-        place = F.row_number().over(per_doc.orderBy("df", F.xxhash64("token", F.lit(i)), "token"))
-        held = held.withColumn(f"in_{i}", (~F.col("is_low") | (F.col("alone") + place <= first)).cast("int"))
-        orders = orders + F.col(f"in_{i}") * (1 << i)
-    return held.select("token", "doc_id", "n", orders.alias("orders")).filter("orders > 0")
-
-
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose whole sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a"))
@@ -104,9 +137,16 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _comparable(n: str, other: str, percent: int) -> F.Column:
-    """Whether two sets of these sizes can be similar enough at all."""
-    return (100 * F.least(n, other) >= percent * F.greatest(n, other))
+def _passed(a: str, b: str) -> F.Column:
+    """The orders under which two sets with a common shingle can be similar
+    enough, as bits.  ``a`` and ``b`` name structs of size and reaches."""
+    bits = F.lit(0)
+    for i, reach in enumerate(REACHES):
+        within = (1000 * F.col(f"{b}.n") <= F.col(f"{a}.n") * F.col(f"{a}.{reach}")) & (
+            1000 * F.col(f"{a}.n") <= F.col(f"{b}.n") * F.col(f"{b}.{reach}")
+        )
+        bits = bits + within.cast("int") * (1 << i)
+    return bits
 
 
 def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
@@ -116,29 +156,36 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
     NULL and empty texts have no shingles and no links.  doc_ids must be
     unique.  Other columns are ignored; an empty table gives an empty result.
     """
-    if 1 - percent / 100 >= COUNTED:
-        raise ValueError(f"a similarity of {percent} % is too low for this join")
     spark = documents.sparkSession
     folder = fresh_folder(spark, "similarity_join")
     texts = documents.select("doc_id", whole_text().alias("text"))
-    # hashing a text again takes less than storing its hashes, which don't compress
-    heads = texts.mapInArrow(
-        lambda b: _heads(b, width, percent), "doc_id bigint, n bigint, low bigint, digest string, head array<bigint>"
+    texts.mapInArrow(lambda b: _summaries(b, width), "doc_id bigint, n bigint, digest string, counts binary").write.parquet(
+        f"{folder}/documents"
     )
-    heads.drop("head").write.parquet(f"{folder}/documents")
-    listed = spark.read.parquet(f"{folder}/documents")
+    summaries = spark.read.parquet(f"{folder}/documents")
+    listed = summaries.filter("counts is null").drop("counts")
 
     # equal sets count as one document, the one with the smallest doc_id
     groups = reliable_checkpoint(
-        listed.filter("n > 0").groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.min("n").alias("n"), F.min("low").alias("low")
-        )
+        listed.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    )
+    levels = spark.sparkContext.broadcast(_levels(summaries))
+    # hashing a text again takes less than storing its hashes, which don't compress
+    held = texts.mapInArrow(
+        lambda b: _first_places(b, width, percent, levels), "token bigint, doc_id bigint, n bigint, " + ", ".join(f"{r} smallint" for r in REACHES)
+    )
+    shared = held.groupBy("token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1").select("token")
+    places = reliable_checkpoint(
+        held.join(shared, "token").join(groups.select("doc_id"), "doc_id").select("token", "doc_id", F.struct("n", *REACHES).alias("at"))
     )
-    places = reliable_checkpoint(_first_places(heads, groups, percent))
 
     # one partner for each document: the first document of most of its rare shingles
-    firsts = places.groupBy("token").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("df")).filter("df > 1")
-    votes = places.join(firsts, "token").filter("doc_id > b").groupBy(F.col("doc_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("votes"))
+    firsts = places.groupBy("token").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("df")).filter("df > 1")
+    votes = (
+        places.join(firsts.select("token", F.col("first.doc_id").alias("b"), F.col("first.at").alias("at_b")), "token")
+        .filter((F.col("doc_id") > F.col("b")) & (_passed("at", "at_b") > 0))
+        .groupBy(F.col("doc_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("votes"))
+    )
     partners = reliable_checkpoint(votes.groupBy("a").agg(F.max_by("b", F.struct("votes", -F.col("b"))).alias("b")))
 
     wanted = places.join(firsts.select("token"), "token", "left_semi").select("doc_id").distinct()
@@ -155,13 +202,12 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
     )
     mixed = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
     open_places = placed.join(mixed.select("token"), "token", "left_semi")
-    one = open_places.select("token", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"), F.col("orders").alias("o_a"))
-    two = open_places.select("token", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"), F.col("orders").alias("o_b"))
-    both = F.col("o_a").bitwiseAND(F.col("o_b"))
+    one = open_places.select("token", F.col("doc_id").alias("a"), F.col("component").alias("c_a"), F.col("at").alias("at_a"))
+    two = open_places.select("token", F.col("doc_id").alias("b"), F.col("component").alias("c_b"), F.col("at").alias("at_b"))
     candidates = (
         one.join(two, "token")
-        .filter((F.col("a") > F.col("b")) & (F.col("c_a") != F.col("c_b")) & _comparable("n_a", "n_b", percent) & (both > 0))
-        .groupBy("a", "b").agg(F.bit_or(both).alias("passed"))
+        .filter((F.col("a") > F.col("b")) & (F.col("c_a") != F.col("c_b")) & (_passed("at_a", "at_b") > 0))
+        .groupBy("a", "b").agg(F.bit_or(_passed("at_a", "at_b")).alias("passed"))
         .filter(F.col("passed") == (1 << ORDERS) - 1)
         .select("a", "b")
         .join(partners, ["a", "b"], "left_anti")

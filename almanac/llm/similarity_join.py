@@ -41,6 +41,8 @@ ORDERS = 3
 REACHES = [f"reach_{i}" for i in range(ORDERS)]
 #: Places of the table of counts, four bytes each.
 PLACES = 1 << 20
+#: Places of the table that tells which shingles may occur in several documents, a byte each.
+SEEN = 1 << 23
 #: The part of all hashes among which the orders differ.
 POOL = 0.28
 
@@ -53,12 +55,14 @@ def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
     shingler, counts = Shingler(width), np.zeros(PLACES, np.uint32)
     names = ["doc_id", "n", "digest", "counts"]
     for batch in batches:
-        sizes, digests = [], []
+        sizes, digests, all_found = [], [], []
         for text in batch.column(1):
             found = shingler.hashes(text.as_py())
-            np.add.at(counts, _place(found), np.uint32(1))
+            all_found.append(found)
             sizes.append(len(found))
             digests.append(blake2b(found.tobytes(), digest_size=16).hexdigest())
+        if all_found:
+            counts += np.bincount(_place(np.concatenate(all_found)), minlength=PLACES).astype(np.uint32)
         columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.nulls(len(sizes), pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names)
     last = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.string()), pa.array([counts.tobytes()], pa.binary())]
@@ -69,6 +73,25 @@ def _place(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(PLACES - 1)).astype(np.int64)
 
 
+def _bit(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(32)).astype(np.int64) & (SEEN - 1)
+
+
+def _seen(shared: DataFrame) -> np.ndarray:
+    """A table of fixed size that holds True at the places of all shared
+    shingles.  It saves shuffling most of the others; in a corpus so large that
+    the table fills up, they are left to the join that follows."""
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(SEEN, bool)
+        for batch in batches:
+            table[_bit(batch.column(0).to_numpy())] = True
+        yield pa.RecordBatch.from_pydict({"bits": [np.packbits(table).tobytes()]})
+
+    packed = shared.mapInArrow(marked, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
+    return np.unpackbits(packed.treeAggregate(np.zeros(SEEN // 8, np.uint8), np.bitwise_or, np.bitwise_or, depth=4)).astype(bool)
+
+
 def _levels(summaries: DataFrame) -> np.ndarray:
     """For each place of the table, how common its shingles are: 0 for as many
     as chance puts there, then one more for every doubling."""
@@ -81,10 +104,11 @@ def _levels(summaries: DataFrame) -> np.ndarray:
     return np.log2(1 + np.maximum(counts - mean, 0) / (4 * np.sqrt(mean) + 1)).astype(np.uint8)
 
 
-def _first_places(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: Broadcast) -> Iterator[pa.RecordBatch]:
+def _first_places(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: Broadcast, seen: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
     """The shingles among the first places of each set under any order.
     ``reach_i`` is the shingle's reach under order i, in thousandths of the set's
-    size and rounded up, or 0 if it isn't among the first places there."""
+    size and rounded up, or 0 if it isn't among the first places there.  With
+    ``seen``, shingles that it rules out are left out."""
     shingler, pool = Shingler(width), np.uint64(int(POOL * 2**64))
     for batch in batches:
         lengths, sizes, tokens, reaches = [], [], [np.zeros(0, np.uint64)], [np.zeros((ORDERS, 0), np.int16)]
@@ -100,8 +124,12 @@ def _first_places(batches: Iterator[pa.RecordBatch], width: int, percent: int, l
                 start = (levels.value[_place(found)].astype(np.uint64) << np.uint64(59)) | (outside.astype(np.uint64) << np.uint64(58))
                 for i in range(ORDERS):
                     tie = np.where(outside, found, mixed(found + np.uint64(i)))
-                    reach[i, np.argsort(start | (tie >> np.uint64(6)), kind="stable")[:first]] = by_place
+                    rank = start | (tie >> np.uint64(6))
+                    ahead = np.argpartition(rank, first - 1)[:first]
+                    reach[i, ahead[np.argsort(rank[ahead])]] = by_place
             used = reach.any(axis=0)
+            if seen is not None:
+                used &= seen.value[_bit(found)]
             tokens.append(found[used])
             reaches.append(reach[:, used])
             sizes.append(n)
@@ -124,8 +152,14 @@ def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``(a, b)`` whose whole sets are similar enough."""
+def _similar(pairs: DataFrame, texts: DataFrame, path: str, percent: int, width: int) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose whole sets are similar enough.  The
+    sets of the documents in them are written to ``path``."""
+    wanted = reliable_checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").mapInArrow(
+        lambda b: _full_sets(b, width), "doc_id bigint, items array<bigint>"
+    ).write.parquet(path)
+    sets = pairs.sparkSession.read.parquet(path)
     left = sets.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b"))
     common = F.size(F.array_intersect("items_a", "items_b"))
@@ -171,37 +205,33 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
     )
     levels = spark.sparkContext.broadcast(_levels(summaries))
     # hashing a text again takes less than storing its hashes, which don't compress
-    held = texts.mapInArrow(
-        lambda b: _first_places(b, width, percent, levels), "token bigint, doc_id bigint, n bigint, " + ", ".join(f"{r} smallint" for r in REACHES)
-    )
-    shared = held.groupBy("token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1").select("token")
-    places = reliable_checkpoint(
-        held.join(shared, "token").join(groups.select("doc_id"), "doc_id").select("token", "doc_id", F.struct("n", *REACHES).alias("at"))
-    )
+    columns = "token bigint, doc_id bigint, n bigint, " + ", ".join(f"{r} smallint" for r in REACHES)
+    held = texts.mapInArrow(lambda b: _first_places(b, width, percent, levels), columns)
+    shared = reliable_checkpoint(held.groupBy("token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1").select("token"))
+    seen = spark.sparkContext.broadcast(_seen(shared))
+    held = texts.mapInArrow(lambda b: _first_places(b, width, percent, levels, seen), columns)
+    held.join(shared, "token").join(groups.select("doc_id"), "doc_id").write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places").select("token", "doc_id", F.struct("n", *REACHES).alias("at"))
 
     # one partner for each document: the first document of most of its rare shingles
     firsts = places.groupBy("token").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("df")).filter("df > 1")
     votes = (
         places.join(firsts.select("token", F.col("first.doc_id").alias("b"), F.col("first.at").alias("at_b")), "token")
         .filter((F.col("doc_id") > F.col("b")) & (_passed("at", "at_b") > 0))
-        .groupBy(F.col("doc_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("votes"))
+        .groupBy(F.col("doc_id").alias("a"), "b")
+        .agg(F.count(F.lit(1)).alias("votes"), F.bit_or(_passed("at", "at_b")).alias("passed"))
+        .filter(F.col("passed") == (1 << ORDERS) - 1)
     )
     partners = reliable_checkpoint(votes.groupBy("a").agg(F.max_by("b", F.struct("votes", -F.col("b"))).alias("b")))
 
-    wanted = places.join(firsts.select("token"), "token", "left_semi").select("doc_id").distinct()
-    texts.join(broadcast_if_small(reliable_checkpoint(wanted)), "doc_id", "left_semi").mapInArrow(
-        lambda b: _full_sets(b, width), "doc_id bigint, items array<bigint>"
-    ).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    links = reliable_checkpoint(_similar(partners, sets, percent))
+    links = reliable_checkpoint(_similar(partners, texts, f"{folder}/partner_sets", percent, width))
 
     # all pairs that are still in different components and pass every order
     found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-    placed = reliable_checkpoint(
-        places.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    )
-    mixed = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    open_places = placed.join(mixed.select("token"), "token", "left_semi")
+    places.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).write.parquet(f"{folder}/placed")
+    placed = spark.read.parquet(f"{folder}/placed")
+    parted = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
+    open_places = placed.join(parted.select("token"), "token", "left_semi")
     one = open_places.select("token", F.col("doc_id").alias("a"), F.col("component").alias("c_a"), F.col("at").alias("at_a"))
     two = open_places.select("token", F.col("doc_id").alias("b"), F.col("component").alias("c_b"), F.col("at").alias("at_b"))
     candidates = (
@@ -212,7 +242,7 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
         .select("a", "b")
         .join(partners, ["a", "b"], "left_anti")
     )
-    links = links.union(_similar(candidates, sets, percent))
+    links = links.union(_similar(reliable_checkpoint(candidates), texts, f"{folder}/candidate_sets", percent, width))
     final = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     classes = groups.join(final, "doc_id", "left").select(
         "digest", "copies", F.coalesce("component", "doc_id").alias("component_id")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almanac.storage import reliable_checkpoint
+from almanac.storage import reliable_checkpoint, small_side
 
 
 def prefix_within(
@@ -63,6 +63,7 @@ def prefix_within(
         *[F.col(c).alias(f"_k_{c}") for c in ["_slice", *groups]],
         *[c for c in slices.columns if c not in ["_slice", *groups]],
     )
+    renamed = small_side(renamed)
     cond = [numbered[c].eqNullSafe(renamed[f"_k_{c}"]) for c in ["_slice", *groups]]
     joined = numbered.join(renamed, cond, "inner")
     out = joined.withColumn(before, F.col("_offset") + F.col("_local"))

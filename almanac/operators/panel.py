@@ -44,18 +44,28 @@ def with_arrival(rows: DataFrame, files: DataFrame) -> DataFrame:
 VALUE_COLUMNS = ["state", "municipality_name", *RAW_FIGURES, "top_activity"]
 
 
-def version_order(columns: list[str] | None = None) -> list:
-    """Latest arrival first, ties by larger file_id.  Differing rows of one
-    file for the same key are then ordered by the value columns in use (raw
-    text, in the fixed order of :data:`VALUE_COLUMNS`).  Rows equal in those
-    columns give the same output, so the result is the same on every run and
-    after a lost task is recomputed, while unused columns are never read."""
-    used = VALUE_COLUMNS if columns is None else [c for c in VALUE_COLUMNS if c in columns]
-    return [
-        F.col("arrived_at").desc_nulls_last(),
-        F.col("file_id").desc(),
-        *[F.col(c).asc_nulls_first() for c in used],
-    ]
+#: The order in which columns decide between differing rows that one file holds for the same key.
+TIE_BREAK = [
+    "gdp_value", "agro_value", "state", "industry_value", "services_value", "public_admin_value", "taxes_value",
+    "municipality_name", "top_activity",
+]
+
+
+def deciding_columns(used: list[str]) -> list[str]:
+    """The columns of :data:`TIE_BREAK` up to the last one in ``used``.  Rows
+    that are equal in them are equal in all columns in use, so every report
+    picks the same values and later columns need not be read."""
+    return TIE_BREAK[: max((TIE_BREAK.index(c) + 1 for c in used), default=0)]
+
+
+def version_order(used: list[str]) -> list:
+    """Latest arrival first, ties by larger file_id, then by row_order."""
+    return [F.col("arrived_at").desc_nulls_last(), F.col("file_id").desc(), *row_order(used)]
+
+
+def row_order(used: list[str]) -> list:
+    """The order of rows that one file holds for the same key (raw text)."""
+    return [F.col(c).asc_nulls_first() for c in deciding_columns(used)]
 
 
 def current_panel(
@@ -67,8 +77,8 @@ def current_panel(
     """Resolve overlapping vintages and re-sent files into the current panel.
 
     ``columns`` names the value columns the caller needs (all by default);
-    only those, the keys, file_id and vintage are read and returned.  One
-    shuffle on (code, year); each group holds only the few versions of one
+    only those, the keys, file_id and vintage are returned.  Those that
+    decide between differing rows of one file are read too.  One shuffle on (code, year); each group holds only the few versions of one
     place-year, and the rank filter is planned as a group limit that already
     runs before the shuffle.
     """
@@ -77,7 +87,7 @@ def current_panel(
     if unknown:
         raise ValueError(f"unknown panel columns: {sorted(unknown)}")
     rows = with_arrival(
-        keyed_rows(raw.select("file_id", "year", "municipality_code", *used)), files
+        keyed_rows(raw.select("file_id", "year", "municipality_code", *deciding_columns(used))), files
     )
     latest = Window.partitionBy("municipality_code", "year").orderBy(*version_order(used))
     ranked = rows.withColumn("_version", F.row_number().over(latest)).where(

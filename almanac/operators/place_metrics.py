@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.operators.panel import with_state
-from almanac.storage import materialize
+from almanac.storage import materialize, small_side
 
 SECTORS = ["agro", "industry", "services", "public_admin"]
 COMPONENTS = [*SECTORS, "taxes"]
@@ -152,7 +152,7 @@ def growth_contribution(panel: DataFrame) -> DataFrame:
         & F.col("_pg").isNotNull()
     )
     national = _national_gdp(panel).withColumnRenamed("year", "_py")
-    joined = pairs.join(national, "_py", "left")
+    joined = pairs.join(small_side(national), "_py", "left")
     return joined.select(
         "municipality_code",
         "year",
@@ -205,7 +205,7 @@ def location_quotient(panel: DataFrame) -> DataFrame:
     national = rows.groupBy("year").agg(
         *[F.sum(s).alias(f"_n_{s}") for s in SECTORS], F.sum("_tot").alias("_n_tot")
     )
-    joined = rows.join(national, "year")
+    joined = rows.join(small_side(national), "year")
     lq = {
         s: F.try_divide(
             F.try_divide(F.col(s), F.col("_tot")), F.try_divide(F.col(f"_n_{s}"), F.col("_n_tot"))
@@ -426,15 +426,15 @@ def revision_impact(first_release: DataFrame, panel: DataFrame) -> DataFrame:
 def first_releases(raw: DataFrame, files: DataFrame) -> DataFrame:
     """The earliest delivered row of each place-year (a file missing from
     the manifest counts as earliest), GDP read as a double; ties broken as in
-    the current panel on the GDP text, so the pick is deterministic."""
+    the current panel."""
     from almanac.functions import read_figure
-    from almanac.operators.panel import keyed_rows, with_arrival
+    from almanac.operators.panel import deciding_columns, keyed_rows, row_order, with_arrival
 
-    rows = with_arrival(keyed_rows(raw.select("file_id", "year", "municipality_code", "gdp_value")), files)
+    rows = with_arrival(keyed_rows(raw.select("file_id", "year", "municipality_code", *deciding_columns(["gdp_value"]))), files)
     earliest = Window.partitionBy("municipality_code", "year").orderBy(
         F.col("arrived_at").asc_nulls_first(),
         F.col("file_id").asc(),
-        F.col("gdp_value").asc_nulls_first(),
+        *row_order(["gdp_value"]),
     )
     return (
         rows.withColumn("_rn", F.row_number().over(earliest))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almanac.operators import place_metrics as pm
 from almanac.operators.panel import current_panel
-from almanac.plans.reference_sql import PANEL_CTE, figure_sql, panel_cte, year_sql
+from almanac.plans.reference_sql import PANEL_CTE, TIE_BREAK_SQL, figure_sql, panel_cte, year_sql
 from almanac.sources import read_raw, read_table
 
 STATE_JOIN = """
@@ -273,7 +273,7 @@ k AS (
   FROM accounts_raw r LEFT JOIN source_files f USING (file_id)),
 o AS (SELECT municipality_code, year_int AS year, {figure_sql('gdp_value')} AS gdp,
   row_number() OVER (PARTITION BY municipality_code, year_int
-    ORDER BY arrived_at ASC NULLS FIRST, file_id ASC, gdp_value ASC NULLS FIRST) AS rn
+    ORDER BY arrived_at ASC NULLS FIRST, file_id ASC{TIE_BREAK_SQL}) AS rn
   FROM k WHERE municipality_code IS NOT NULL AND year_int IS NOT NULL),
 p AS (SELECT o.municipality_code, o.year, o.gdp AS f, panel.gdp_value AS c
   FROM o JOIN panel ON panel.municipality_code = o.municipality_code AND panel.year = o.year WHERE o.rn = 1)

@@ -51,13 +51,15 @@ VALUE_COLUMNS = [
 FIGURES = VALUE_COLUMNS[2:8]
 
 
-def tie_break_sql(columns: list[str] | None = None) -> str:
-    used = VALUE_COLUMNS if columns is None else [c for c in VALUE_COLUMNS if c in columns]
-    return "".join(f", {c} ASC NULLS FIRST" for c in used)
+TIE_BREAK = [
+    "gdp_value", "agro_value", "state", "industry_value", "services_value", "public_admin_value", "taxes_value",
+    "municipality_name", "top_activity",
+]
+TIE_BREAK_SQL = "".join(f", {c} ASC NULLS FIRST" for c in TIE_BREAK)
 
 
 def panel_cte(columns: list[str] | None = None) -> str:
-    """The current panel restricted to ``columns``, ties broken on them."""
+    """The current panel restricted to ``columns``, ties broken on all values."""
     used = VALUE_COLUMNS if columns is None else [c for c in VALUE_COLUMNS if c in columns]
     values = ",\n         ".join(f"{figure_sql(c)} AS {c}" if c in FIGURES else c for c in used)
     values = (",\n         " + values) if values else ""
@@ -68,7 +70,7 @@ keyed AS (
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY municipality_code, year_int
-                               ORDER BY arrived_at DESC NULLS LAST, file_id DESC{tie_break_sql(used)}) AS rn
+                               ORDER BY arrived_at DESC NULLS LAST, file_id DESC{TIE_BREAK_SQL}) AS rn
   FROM keyed WHERE municipality_code IS NOT NULL AND year_int IS NOT NULL
 ),
 panel AS (

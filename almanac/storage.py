@@ -13,6 +13,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _join(base: str, *parts: str) -> str:
@@ -79,3 +80,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def small_side(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df``, computed once and marked for broadcasting if it has at most
+    ``rows`` rows.
+
+    For the smaller side of a join, such as one row of totals per year: without
+    the mark Spark shuffles the large side by year before it sees how small the
+    other is, and a year's rows then meet in one task."""
+    df = reliable_checkpoint(df)
+    return F.broadcast(df) if df.count() <= rows else df

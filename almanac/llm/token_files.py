@@ -43,37 +43,65 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+class Numbered(dict):
+    """Numbers words from 0 as they are looked up; ``new`` lists the latest."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
+
+
 class WordTokenizer:
     """Encodes texts word by word, each distinct word once.
 
     Right for byte-level BPE tokenizers that lower-case texts, drop white
-    space, and part letters from punctuation, so that a text's ids are those of
-    its words in order.  Texts within Latin-1 are lower-cased and their full
-    stops and commas set apart first, so that fewer distinct words remain; their
-    letters go straight to the tokenizer's BPE model.
+    space, and part letters, single digits and symbols from each other, so that
+    a text's ids are those of its words in order.  Texts within Latin-1 are
+    lower-cased and their full stops and commas set apart first, so that fewer
+    distinct words remain.  Plain words go straight to the tokenizer's BPE
+    model; texts that may hold special tokens are left to the tokenizer whole.
     """
 
     MOST_WORDS = 1_500_000
     _LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
+    _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
     _SPELLED = _byte_letters()
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark keeps all cores busy; threads of the tokenizer's own would only wait for each other
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Numbered()
         self.ids = np.zeros(1 << 20, np.uint32)
         self.first = np.zeros(1 << 16, np.int64)
         self.length = np.zeros(1 << 16, np.int64)
         self.symbol = np.zeros(1 << 16, bool)  # words that end in neither letter nor digit
         self.used = 0
 
-    def _add(self, words: list[str], coded: list[list[int]]) -> None:
-        n, lengths = len(self.known), np.fromiter(map(len, coded), np.int64, len(coded))
-        total, end = int(lengths.sum()), len(self.known) + len(words)
+    def _coded(self, word: str) -> list[int]:
+        tokenize = self.tokenizer.model.tokenize
+        if word.isascii() and word.isprintable():
+            word = word.lower()
+            pieces = [word] if word.isalpha() else self._PIECES.findall(word)
+            return [t.id for piece in pieces for t in tokenize(piece)]
+        if self._LETTERS.fullmatch(word):
+            return [t.id for t in tokenize("".join(map(self._SPELLED.__getitem__, word.encode())))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _learn(self, words: list[str]) -> None:
+        coded = list(map(self._coded, words))
+        end = len(self.known)
+        n, lengths = end - len(words), np.fromiter(map(len, coded), np.int64, len(coded))
+        total = int(lengths.sum())
         while self.used + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while end > len(self.first):
@@ -82,30 +110,21 @@ class WordTokenizer:
         self.ids[self.used : self.used + total] = np.fromiter(chain.from_iterable(coded), np.uint32, total)
         self.first[n:end] = self.used + np.cumsum(lengths) - lengths
         self.length[n:end] = lengths
+        self.symbol[n:end] = [w != "" and not w[-1].isalnum() for w in words]
         self.used += total
-        self.known.update(zip(words, range(n, end)))
-
-    def _learn(self, words: set[str]) -> None:
-        letters, other, tokenize = [], [], self.tokenizer.model.tokenize
-        for w in words:
-            (letters if self._LETTERS.fullmatch(w) else other).append(w)
-        spelled = [w if w.isascii() else "".join(map(self._SPELLED.__getitem__, w.encode())) for w in letters]
-        self._add(letters, [[t.id for t in tokenize(w)] for w in spelled])
-        for i in range(0, len(other), 10_000):
-            some, n = other[i : i + 10_000], len(self.known)
-            self._add(some, [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)])
-            self.symbol[n : len(self.known)] = [w != "" and not w[-1].isalnum() for w in some]
 
     def _places(self, words: list[str]) -> np.ndarray:
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > self.MOST_WORDS:
-                self._forget()
-                new = set(words)
-            self._learn(new)
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if len(self.known) > self.MOST_WORDS:
+            self._forget()
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if self.known.new:
+            self._learn(self.known.new)
+            self.known.new = []
+        return at
 
     def encode(self, text: str) -> np.ndarray:
+        if "<|" in text:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         text = text.replace("\n", " ").replace("\t", " ")
         try:
             text.encode("latin-1")

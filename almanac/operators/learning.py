@@ -37,10 +37,8 @@ def profile_clusters(panel: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
 def activity_features(panel: DataFrame) -> DataFrame:
     """Rows with readable sector shares, the state text as a feature and the
     top activity label where present."""
-    mix = sector_mix(panel)
-    rows = panel.select(
-        "municipality_code", "year", F.upper(F.trim("state")).alias("state_key"), "top_activity"
-    ).join(mix, ["municipality_code", "year"])
+    rows = sector_mix(panel, F.upper(F.trim("state")).alias("state_key"), F.col("top_activity"))
+    rows = rows.dropna(subset=["municipality_code", "year"])
     # Fitting reads these rows several times (indexers, forest, scoring).
     return materialize(rows.where(F.col("agro_share").isNotNull()).fillna({"state_key": "?"}))
 

@@ -29,9 +29,10 @@ def _stack(pairs: list[tuple[str, str]], name: str, value: str) -> F.Column:
     )
 
 
-def sector_mix(panel: DataFrame) -> DataFrame:
+def sector_mix(panel: DataFrame, *more: F.Column) -> DataFrame:
     """Each producing sector's share of the place's value added; all shares
-    NULL when a sector is NULL or negative or the total is zero."""
+    NULL when a sector is NULL or negative or the total is zero.  ``more``
+    columns of the panel are added at the end."""
     cols = [F.col(f"{s}_value") for s in SECTORS]
     va = cols[0] + cols[1] + cols[2] + cols[3]
     valid = F.lit(True)
@@ -43,6 +44,7 @@ def sector_mix(panel: DataFrame) -> DataFrame:
         "year",
         va.alias("va_total"),
         *[F.when(valid, F.col(f"{s}_value") / va).alias(f"{s}_share") for s in SECTORS],
+        *more,
     )
 
 

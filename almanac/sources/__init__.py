@@ -9,12 +9,13 @@ from almanac.sources.tables import (
 )
 from almanac.sources.files import from_rows, read_csv, read_lake_table, write_lake_table
 from almanac.sources.landing import read_delivered_csv
-from almanac.sources.warehouse import embedded_warehouse_url, read_jdbc, write_jdbc
+from almanac.sources.warehouse import count_jdbc, embedded_warehouse_url, read_jdbc, write_jdbc
 
 __all__ = [
     "RAW_COLUMNS",
     "RAW_FIGURES",
     "RAW_SCHEMA",
+    "count_jdbc",
     "embedded_warehouse_url",
     "from_rows",
     "read_csv",

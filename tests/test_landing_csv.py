@@ -6,6 +6,7 @@ import os
 
 from almanac.operators.headers import schema_drift
 from almanac.operators.silver import to_silver
+from almanac.plans.medallion import Lake, build_silver_from_csv
 from almanac.sources.landing import read_delivered_csv
 from almanac.sources.tables import RAW_COLUMNS, SCHEMAS
 
@@ -49,6 +50,9 @@ def test_read_delivered_files(spark, tmp_path):
     ])
     silver = {(r.entity, r.year): r.value for r in to_silver(got).collect()}
     assert silver == {("SÃO JOÃO, NORTE", 2010): 5.0, ("SÃO JOÃO", 2019): 6.0}
+    lake = Lake(str(tmp_path / "lake"))
+    assert build_silver_from_csv(spark, files, root, lake) == 2
+    assert {(r.entity, r.year): r.value for r in lake.read(spark, lake.silver()).collect()} == silver
     drift = {r.file_id: (r.missing, r.usable) for r in schema_drift(files).collect()}
     assert drift[1] == (["taxes_value", "top_activity"], True)
     assert drift[3] == (["municipality_name"], False)

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from almanac.llm.common import whole_text
 
 BUCKETS = 1 << 18
+#: Documents count as good from this probability on.  Losing a good one is worse than keeping a dull one.
+LEAST_GOOD = 0.3
 #: Runs of letters, and runs of symbols, which mark tables, markup and noise.
 TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
@@ -149,7 +151,7 @@ def rated_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").join(labels.select("doc_id", rating.alias("grade")), "doc_id")
 
 
-def good_documents(documents: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+def good_documents(documents: DataFrame, labels: DataFrame, least: float = LEAST_GOOD) -> DataFrame:
     """The documents that are good with a probability of ``least`` or more,
     with all their columns."""
     graded = grade(documents, train(rated_documents(documents, labels)), 2)

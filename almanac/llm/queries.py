@@ -70,4 +70,4 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     rated = quality.rated_documents(documents, read_table(spark, data_dir, "labels"))
     graded = quality.grade(documents, quality.train(rated), 2)
-    return graded.withColumn("keep", F.col("p_wanted") >= 0.5)
+    return graded.withColumn("keep", F.col("p_wanted") >= quality.LEAST_GOOD)

@@ -7,7 +7,8 @@ from almanac.llm import token_files as tf
 from almanac.storage import fresh_folder
 from tests.llm.corpus import SCHEMA, made_up_documents, made_up_texts
 
-ODD = ["It's THE end<|endoftext|>here. ... don't!!", "ΟΔΟΣ Σ ς x y\x1cz", "é é  ½ 12345 a1b2", "퟿😀 ﬁ İ", "\x00 \x0b\x0c a", "naïve,,naïve ÀÉÎ, Straße. SÃO!? ÿ ÷ × ª µ a\u0301 É\u0301."]
+ODD = ["It's THE end<|endoftext|>here. ... don't!!", "ΟΔΟΣ Σ ς x y\x1cz", "é é  ½ 12345 a1b2", "퟿😀 ﬁ İ", "\x00 \x0b\x0c a", "naïve,,naïve ÀÉÎ, Straße. SÃO!? ÿ ÷ × ª µ a\u0301 É\u0301.",
+       "<|EndOfText|> is no special token, <|endoftext|> is", "We'LL 'twas x-y's 12.5 ..."]
 
 
 @pytest.mark.parametrize("n", [0, 1, 5, 1023, 1024, 5000])

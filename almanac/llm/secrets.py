@@ -36,19 +36,22 @@ def _steps(text: Column) -> Column:
 def label_strings(documents: DataFrame, most_documents: int = 5000) -> DataFrame:
     """``(text, is_random)``: labelled samples out of the documents themselves.
 
-    Strings that a fixed format marks as a key are random; the words of a
-    bounded sample of documents (those with the lowest hashes of their doc_id)
-    are ordinary, apart from those holding such a string.  Words long enough to
-    be judged are left out, as a secret among them would teach the model itself.
+    Strings that a fixed format marks as a key are random; all documents are
+    searched for them, as few may hold any.  The words of a sample of documents are
+    ordinary, apart from those holding such a string.  Words long enough to be
+    judged are left out, as a secret among them would teach the model itself.
+    Each kind comes from ``most_documents`` documents at most, picked by hash.
     """
     text = whole_text()
     keys = F.flatten(F.array(
         F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(1)),
         *[F.regexp_extract_all(text, F.lit(FORMATS[k]), F.lit(0)) for k in ("access", "hex")],
     ))
+    long_keys = F.filter(keys, lambda k: F.length(k) >= SHORTEST_ASSIGNED)
+    holders = documents.select("doc_id", long_keys.alias("keys")).filter(F.size("keys") > 0)
+    random = holders.orderBy(F.xxhash64("doc_id", "keys"), "doc_id").limit(most_documents).select(F.explode("keys").alias("text"))
     some = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
     sample = documents.join(F.broadcast(some), "doc_id", "left_semi")
-    random = sample.select(F.explode(keys).alias("text")).filter(F.length("text") >= SHORTEST_ASSIGNED)
     marked = "|".join([ASSIGNMENT, FORMATS["access"], FORMATS["hex"]])
     words = F.regexp_extract_all(F.regexp_replace(text, marked, " "), F.lit(WORD), F.lit(0))
     ordinary = sample.select(F.explode(words).alias("text")).filter(F.length("text").between(4, SHORTEST_RANDOM - 1))

@@ -86,7 +86,7 @@ def log_ratio(text: Column, model: list[float]) -> Column:
 
 
 def find_secrets(documents: DataFrame, model: list[float], threshold: float = 12.0) -> DataFrame:
-    """One row per document: ``doc_id`` and ``spans``, an array of ``(start,
+    """One row per row of ``documents``: ``doc_id`` and ``spans``, an array of ``(start,
     kind_no, kind, end)`` in that order; places count code points, the end is
     exclusive.
 
@@ -94,7 +94,8 @@ def find_secrets(documents: DataFrame, model: list[float], threshold: float = 12
     overlap each other; those of different formats may.  Random strings that
     overlap a match of a fixed format aren't reported again, and digits alone
     pass as a number.  NULL counts as the
-    empty text.  doc_ids must be unique; other columns are ignored.
+    empty text.  Rows with equal or NULL doc_ids are searched each on its own;
+    other columns are ignored.
     """
     text = whole_text()
 
@@ -108,8 +109,9 @@ def find_secrets(documents: DataFrame, model: list[float], threshold: float = 12
 
     kinds = [*FORMATS.items(), ("random", CANDIDATE)]
     lists = [F.coalesce(matches(i, k, p), F.array()) for i, (k, p) in enumerate(kinds)]
-    rows = documents.select("doc_id", F.explode_outer(F.concat(*lists)).alias("m")).select(
-        "doc_id", "m.i", "m.x.kind_no", "m.x.kind", "m.x.gap", F.col("m.x.hit").alias("hit")
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    rows = numbered.select("row", "doc_id", F.explode_outer(F.concat(*lists)).alias("m")).select(
+        "row", "doc_id", "m.i", "m.x.kind_no", "m.x.kind", "m.x.gap", F.col("m.x.hit").alias("hit")
     )
     value = F.regexp_extract("hit", ASSIGNMENT, 1)
     counts = (
@@ -117,14 +119,14 @@ def find_secrets(documents: DataFrame, model: list[float], threshold: float = 12
         .when(F.col("kind") == "random", (log_ratio(F.col("hit"), model) >= threshold) & F.col("hit").rlike("[A-Za-z]"))
         .otherwise(F.col("kind").isNotNull())
     )
-    slim = rows.select("doc_id", "i", "kind_no", "kind", "gap", F.length("hit").alias("n"), counts.alias("counts"))
+    slim = rows.select("row", "doc_id", "i", "kind_no", "kind", "gap", F.length("hit").alias("n"), counts.alias("counts"))
 
-    so_far = Window.partitionBy("doc_id", "kind_no").orderBy("i")
+    so_far = Window.partitionBy("row", "kind_no").orderBy("i")
     end = F.sum(F.col("gap") + F.col("n")).over(so_far)
-    placed = slim.repartition("doc_id").withColumn("end", end).withColumn("start", F.col("end") - F.col("n"))
+    placed = slim.repartition("row").withColumn("end", end).withColumn("start", F.col("end") - F.col("n"))
     # a dropped match becomes an empty row, which keeps its document in the result
     fixed = F.col("counts") & (F.col("kind") != "random")
-    by_start = Window.partitionBy("doc_id").orderBy("start", "kind_no")
+    by_start = Window.partitionBy("row").orderBy("start", "kind_no")
     before = F.max(F.when(fixed, F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     after = F.min(F.when(fixed, F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
     again = (F.coalesce(before, F.lit(0)) > F.col("start")) | (F.coalesce(after, F.col("end")) < F.col("end"))
@@ -132,7 +134,8 @@ def find_secrets(documents: DataFrame, model: list[float], threshold: float = 12
     span = F.when(wanted, F.struct("start", "kind_no", "kind", "end"))
     return (
         placed.withColumn("again", again)
-        .groupBy("doc_id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+        .groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+        .drop("row")
     )
 
 

@@ -18,6 +18,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def known_id() -> Column:
+    """The doc_id, or for a document without one a number made from its text,
+    by which a join finds it again."""
+    return F.coalesce(F.col("doc_id"), F.xxhash64(F.lit("no doc_id"), F.col("text")))
+
+
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcasting if a count shows that it has at most
     ``rows`` rows; otherwise as it is, for a shuffled join.  ``df`` should be

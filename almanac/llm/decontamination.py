@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almanac.llm.common import broadcast_if_small, whole_text
+from almanac.llm.common import broadcast_if_small, known_id, whole_text
 from almanac.storage import fresh_folder
 
 #: Letters, digits and everything beyond ASCII; ASCII punctuation separates words.
@@ -164,6 +164,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, words: int = 10) -
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    dirty = contamination(documents, benchmark, words).filter("contaminated").select("doc_id")
-    return documents.join(dirty, "doc_id", "left_anti").select(*documents.columns)
+    """The documents that hold no benchmark passage, with all their columns.
+    Those without a doc_id are searched too."""
+    named = documents.select(known_id().alias("doc_id"), "text")
+    dirty = contamination(named, benchmark, words).filter("contaminated").select(F.col("doc_id").alias("_id"))
+    return documents.withColumn("_id", known_id()).join(dirty, "_id", "left_anti").select(*documents.columns)

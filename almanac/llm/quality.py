@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.common import whole_text
+from almanac.llm.common import known_id, whole_text
 
 BUCKETS = 1 << 18
 #: Documents count as good from this probability on.  Losing a good one is worse than keeping a dull one.
@@ -153,7 +153,8 @@ def rated_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(documents: DataFrame, labels: DataFrame, least: float = LEAST_GOOD) -> DataFrame:
     """The documents that are good with a probability of ``least`` or more,
-    with all their columns."""
-    graded = grade(documents, train(rated_documents(documents, labels)), 2)
-    rejected = graded.filter(F.col("p_wanted") < least).select("doc_id")
-    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
+    with all their columns.  Those without a doc_id are judged too."""
+    named = documents.select(known_id().alias("doc_id"), "text")
+    graded = grade(named, train(rated_documents(documents, labels)), 2)
+    rejected = graded.filter(F.col("p_wanted") < least).select(F.col("doc_id").alias("_id"))
+    return documents.withColumn("_id", known_id()).join(rejected, "_id", "left_anti").select(*documents.columns)

@@ -134,9 +134,9 @@ def _first_places(batches: Iterator[pa.RecordBatch], width: int, percent: int, l
             reaches.append(reach[:, used])
             sizes.append(n)
             lengths.append(len(tokens[-1]))
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(lengths)), lengths)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.repeat(ids, lengths), pa.int64()),
+            [pa.array(np.concatenate(tokens).view(np.int64)), ids,
              pa.array(np.repeat(np.array(sizes, np.int64), lengths)), *map(pa.array, np.concatenate(reaches, axis=1))],
             ["token", "doc_id", "n", *REACHES],
         )
@@ -187,7 +187,8 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``,
     the smallest doc_id that links of ``percent`` similarity or more lead to.
 
-    NULL and empty texts have no shingles and no links.  doc_ids must be
+    NULL and empty texts have no shingles and no links.  Documents without a
+    doc_id have no links either, and a NULL component_id.  doc_ids must be
     unique.  Other columns are ignored; an empty table gives an empty result.
     """
     spark = documents.sparkSession
@@ -197,7 +198,9 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
         f"{folder}/documents"
     )
     summaries = spark.read.parquet(f"{folder}/documents")
-    listed = summaries.filter("counts is null").drop("counts")
+    every = summaries.filter("counts is null").drop("counts")
+    listed, nameless = every.filter("doc_id is not null"), every.filter("doc_id is null")
+    texts = texts.filter("doc_id is not null")
 
     # equal sets count as one document, the one with the smallest doc_id
     groups = reliable_checkpoint(
@@ -248,13 +251,14 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
         "digest", "copies", F.coalesce("component", "doc_id").alias("component_id")
     )
     out = with_group_facts(listed.select("doc_id", "n", "digest"), classes, "digest", "copies", ["component_id"])
+    out = out.unionByName(nameless.select("doc_id", "n", "digest"), allowMissingColumns=True)
     return out.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def without_near_copies(documents: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """The documents with one left of each group of similar ones, the one with
-    the smallest doc_id, with all their columns.  Texts without words are all
-    kept."""
+    the smallest doc_id, with all their columns.  Texts without words and
+    documents without a doc_id are all kept."""
     found = similar_documents(documents, percent, width)
-    kept = found.filter("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    copies = found.filter("doc_id != component_id").select("doc_id")
+    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)

@@ -50,6 +50,14 @@ def test_contamination(spark):
     assert {r.doc_id for r in clean.collect()} == {i for i, e in expected.items() if not e[4]}
 
 
+def test_documents_without_an_id_are_judged_by_their_text(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    bench = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    rows = [(None, f"so {passage}"), (None, "nothing here"), (None, None), (42, "nor here"), (7, passage)]
+    clean = clean_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), bench).collect()
+    assert sorted(map(str, clean)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in rows[1:4])
+
+
 def test_proximity_matches(spark):
     docs = made_up_documents(spark, ["alpha one two beta", "alpha one beta", "beta alpha", "alpha one two beta gamma"])
     phrases = spark.createDataFrame([(["alpha", "one", "two", "beta"],)], "phrase array<string>")

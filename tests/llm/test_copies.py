@@ -3,6 +3,8 @@
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from almanac.llm.exact_dedup import exact_copies
 from almanac.llm.similarity_join import similar_documents, without_near_copies
 from tests.llm.corpus import SCHEMA, made_up_documents
@@ -65,6 +67,23 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, c) in expected.items() if i == c)
 
 
+def test_documents_without_an_id_have_no_group(spark):
+    docs = made_up_documents(spark)
+    expected = components_by_brute_force({r.doc_id: r.text for r in docs.collect()})
+    big = 2**60 + 1  # beyond what a float holds exactly
+    moved = docs.withColumn("doc_id", F.col("doc_id") + big)
+    text = max((r.text for r in docs.collect() if r.text), key=lambda t: len(set(t.split())))
+    nameless = spark.createDataFrame([(None, text), (None, text), (None, None)], "doc_id bigint, text string")
+    mixed = moved.unionByName(nameless, allowMissingColumns=True).coalesce(1)
+    found = similar_documents(mixed).collect()
+    assert {r.doc_id - big: (r.n_shingles, r.component_id - big) for r in found if r.doc_id is not None} == expected
+    n = len(text.split()) - 4
+    assert sorted((r.n_shingles, r.component_id) for r in found if r.doc_id is None) == [(0, None), (n, None), (n, None)]
+    kept = without_near_copies(mixed).collect()
+    assert sum(r.doc_id is None for r in kept) == 3
+    assert len(kept) == 3 + sum(i == c for i, (_, c) in expected.items())
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_copies(empty).collect() == []

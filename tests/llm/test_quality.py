@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from almanac.llm.quality import good_documents, grade, rated_documents, train
 from tests.llm.corpus import SCHEMA, made_up_documents, made_up_texts
@@ -45,3 +46,16 @@ def test_odd_rows(spark):
     model = train(rated_documents(docs, none))
     assert all(r.expected_grade == pytest.approx(1.0) for r in grade(docs, model, 2).collect())
     assert grade(spark.createDataFrame([], SCHEMA), model, 2).collect() == []
+
+
+def test_documents_without_an_id_are_judged_by_their_text(spark):
+    docs, labels, _ = made_up_ratings(spark)
+    big = 2**60 + 1  # beyond what a float holds exactly
+    moved = docs.withColumn("doc_id", F.col("doc_id") + big)
+    rated = spark.createDataFrame([(i + big, *rest) for i, *rest in labels], LABELS)
+    nameless = moved.withColumn("doc_id", F.lit(None).cast("long"))
+    texts = lambda rows: sorted(r.text for r in rows)
+    good = good_documents(moved.union(nameless).coalesce(1), rated).collect()
+    named = [r for r in good if r.doc_id is not None]
+    assert 0 < len(named) < docs.count()
+    assert texts(r for r in good if r.doc_id is None) == texts(named)

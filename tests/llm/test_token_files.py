@@ -54,3 +54,11 @@ def test_empty_table(spark):
     folder = fresh_folder(spark, "token_test")
     tf.write_token_files(spark.createDataFrame([], SCHEMA), folder, tf.default_tokenizer())
     assert tf.read_token_files(spark, folder).collect() == []
+
+
+def test_documents_without_an_id_are_written_too(spark):
+    docs = spark.createDataFrame([(None, "a b"), (2**60 + 1, "c"), (None, None)], "doc_id bigint, text string").coalesce(1)
+    folder = fresh_folder(spark, "tokens")
+    tf.write_token_files(docs, folder, tf.default_tokenizer())
+    found = tf.read_token_files(spark, folder).collect()
+    assert sorted(str(r.doc_id) for r in found) == [str(2**60 + 1), "None", "None"]

@@ -34,6 +34,11 @@ def shuffled_index(x: Column, n: Column, *key: Column, rounds: int = 16) -> Colu
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), x.cast("long"), swap_or_not)
 
 
+def _digest() -> Column:
+    """A hash of what tells documents apart, even those with equal or no doc_ids."""
+    return F.xxhash64("doc_id", F.col("source").isNull(), "source", "text")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """Per source: ``source_size``, and ``target``, its part by weight of
     ``share`` times all words.  Sources take the weights in code-point order,
@@ -98,8 +103,9 @@ def mix_plan(
 ) -> tuple[DataFrame, DataFrame]:
     """``(per_document, slots)``.
 
-    ``per_document`` has one row per document: ``doc_id``, ``source``,
-    ``size`` (words), ``source_size``, ``target``, ``taken`` (words the mix
+    ``per_document`` has one row per row of ``documents``: ``doc_id``,
+    ``source``, ``digest`` (a hash of the two and the text), ``copy`` (numbers
+    rows that are equal in these, from 1), ``size`` (words), ``source_size``, ``target``, ``taken`` (words the mix
     takes, repeats counted) and ``parts`` (ranges of its words, each with how
     often it is taken).  ``slots`` lists, per output shard and slot, the source
     number and block that fill it.
@@ -108,9 +114,10 @@ def mix_plan(
     A NULL source is a source of its own.  Other columns are ignored, and an
     empty table gives empty results.
     """
-    sizes = reliable_checkpoint(
-        documents.select("doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"))
-    )
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+    sizes = documents.select("doc_id", "source", _digest().alias("digest"), size.alias("size"))
+    copy = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("size"))
+    sizes = reliable_checkpoint(sizes.withColumn("copy", copy))
     targets = source_targets(sizes, weights, share, most)
     blocks = F.ceil(F.col("source_size") / block_words)
     passes = F.floor(F.col("target") / F.col("source_size"))
@@ -124,7 +131,7 @@ def mix_plan(
     uses = slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
 
     facts = sources.select(F.struct("source").alias("_source"), "source_no", "source_size", "target")
-    placed = prefix_within(sizes, ["source"], [F.col("doc_id")], weight="size", before="start")
+    placed = prefix_within(sizes, ["source"], [F.col("doc_id"), F.col("digest"), F.col("copy")], weight="size", before="start")
     placed = placed.withColumn("_source", F.struct("source")).join(broadcast_if_small(facts), "_source").drop("_source")
     first = F.expr(f"start div {block_words}")
     final = F.expr(f"(start + size - 1) div {block_words}")
@@ -134,10 +141,10 @@ def mix_plan(
     begin = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
     pieces = covered.join(uses, ["source_no", "block"], "left").select(
-        "doc_id", "source", "size", "source_size", "target",
+        "doc_id", "source", "digest", "copy", "size", "source_size", "target",
         F.when(F.col("times") > 0, F.struct(begin.alias("begin"), end.alias("end"), "times")).alias("part"),
     )
-    per_document = pieces.groupBy("doc_id", "source", "size", "source_size", "target").agg(
+    per_document = pieces.groupBy("doc_id", "source", "digest", "copy", "size", "source_size", "target").agg(
         F.coalesce(F.sum(F.expr("(part.end - part.begin) * part.times")), F.lit(0)).alias("taken"),
         F.array_sort(F.collect_list("part")).alias("parts"),
     )
@@ -150,12 +157,21 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
 
     A document taken in part keeps those words; one taken twice holds them
     twice, one copy after the other.  Documents of which nothing is taken are
-    left out.  White space between words stays as it was.
+    left out.  White space between words stays as it was.  Each row of a
+    repeated document holds what the mix takes of that row.
     """
     per_document, _ = mix_plan(documents, **settings)
-    parts = per_document.filter("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.col("parts").alias("_parts"), F.col("size").alias("_size")
-    )
+    taken = reliable_checkpoint(per_document.select(
+        F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.col("copy").alias("_copy"), F.col("parts").alias("_parts")
+    ))
+    parts = taken.filter(F.size("_parts") > 0)
+    # only repeated rows have to be numbered again
+    repeated = broadcast_if_small(taken.filter("_copy = 2").select("_id", "_digest"))
+    keyed = documents.withColumn("_key", _digest())
+    same = (F.col("_key") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    number = F.row_number().over(Window.partitionBy("_key", "doc_id").orderBy(F.xxhash64(*documents.columns)))
+    again = keyed.join(repeated, same, "left_semi").withColumn("_number", number)
+    rows = keyed.join(repeated, same, "left_anti").withColumn("_number", F.lit(1)).union(again)
     words = F.regexp_extract_all(whole_text(), F.lit(f"{WORD}{SPACE}*"), F.lit(0))
 
     def copy(number: Column) -> Column:
@@ -166,7 +182,7 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
 
     times = F.array_max(F.transform("_parts", lambda p: p["times"]))
     text = F.array_join(F.transform(F.sequence(F.lit(1).cast("long"), times), copy), "\n")
-    joined = documents.join(parts, F.col("doc_id") == F.col("_id")).withColumn("_words", words)
+    joined = rows.join(parts, same & (F.col("_number") == F.col("_copy"))).withColumn("_words", words)
     changed = {"text": text}
     if "n_chars" in documents.columns:
         changed["n_chars"] = F.length("text").cast("long")

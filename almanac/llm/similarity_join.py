@@ -184,12 +184,12 @@ def _passed(a: str, b: str) -> F.Column:
 
 
 def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``,
+    """One row per row of ``documents``: ``doc_id``, ``n_shingles`` and ``component_id``,
     the smallest doc_id that links of ``percent`` similarity or more lead to.
 
     NULL and empty texts have no shingles and no links.  Documents without a
-    doc_id have no links either, and a NULL component_id.  doc_ids must be
-    unique.  Other columns are ignored; an empty table gives an empty result.
+    doc_id have no links either, and a NULL component_id.  Rows with
+    the same doc_id are one document, repeated.  Other columns are ignored; an empty table gives an empty result.
     """
     spark = documents.sparkSession
     folder = fresh_folder(spark, "similarity_join")
@@ -258,7 +258,17 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
 def without_near_copies(documents: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """The documents with one left of each group of similar ones, the one with
     the smallest doc_id, with all their columns.  Texts without words and
-    documents without a doc_id are all kept."""
-    found = similar_documents(documents, percent, width)
-    copies = found.filter("doc_id != component_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    documents without a doc_id are all kept.  Of a document that is repeated
+    one row is left."""
+    found = similar_documents(documents, percent, width).filter("doc_id is not null")
+    changed = reliable_checkpoint(
+        found.groupBy("doc_id").agg(F.min(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count(F.lit(1)).alias("rows"))
+        .filter("rows > 1 or not stays")
+    )
+    repeated = broadcast_if_small(changed.filter("stays").select("doc_id"))
+    row = F.struct(*documents.columns)
+    one_each = (
+        documents.join(repeated, "doc_id", "left_semi")
+        .groupBy("doc_id").agg(F.min_by(row, F.xxhash64(row)).alias("_row")).select("_row.*")
+    )
+    return documents.join(changed, "doc_id", "left_anti").select(*documents.columns).union(one_each)

@@ -84,6 +84,17 @@ def test_documents_without_an_id_have_no_group(spark):
     assert len(kept) == 3 + sum(i == c for i, (_, c) in expected.items())
 
 
+def test_one_row_of_a_repeated_document_stays(spark):
+    docs = made_up_documents(spark)
+    expected = components_by_brute_force({r.doc_id: r.text for r in docs.collect()})
+    twice = docs.union(docs)
+    found = similar_documents(twice).collect()
+    assert sorted(map(tuple, found)) == sorted((i, *e) for i, e in expected.items() for _ in range(2))
+    kept = without_near_copies(twice)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if expected[r.doc_id][1] == r.doc_id)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_copies(empty).collect() == []

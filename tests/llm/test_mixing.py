@@ -60,6 +60,20 @@ def test_mixed_documents_hold_the_taken_words(spark):
     assert all(set(r.text.split()) <= set(whole[r.doc_id]) for r in mixed.collect())
 
 
+def test_repeated_rows_and_rows_without_an_id(spark):
+    docs = made_up_documents(spark)
+    nameless = docs.limit(20).withColumn("doc_id", F.lit(None).cast("long"))
+    rows = docs.union(docs).union(nameless).localCheckpoint()
+    per_document = mix_plan(rows, block_words=8)[0].collect()
+    assert len(per_document) == rows.count()
+    assert all(r.taken <= 2 * r["size"] for r in per_document)
+    count = lambda text: len((text or "").replace("\xa0", "_").split())
+    mixed = mixed_documents(rows, block_words=8).collect()
+    taken = Counter((r.doc_id, r.source, r.taken) for r in per_document if r.taken)
+    assert Counter((r.doc_id, r.source, count(r.text)) for r in mixed) == taken
+    assert any(r.doc_id is None for r in mixed)
+
+
 def test_empty_table(spark):
     per_document, slots = mix_plan(spark.createDataFrame([], SCHEMA))
     assert per_document.collect() == [] and slots.collect() == []

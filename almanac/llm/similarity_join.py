@@ -41,8 +41,8 @@ ORDERS = 3
 REACHES = [f"reach_{i}" for i in range(ORDERS)]
 #: Places of the table of counts, four bytes each.
 PLACES = 1 << 20
-#: Places of the table that tells which shingles may occur in several documents, a byte each.
-SEEN = 1 << 23
+#: The least and most places of the table that tells which shingles may occur in several documents, a bit each.
+SEEN = 1 << 23, 1 << 28
 #: The part of all hashes among which the orders differ.
 POOL = 0.28
 
@@ -73,23 +73,33 @@ def _place(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(PLACES - 1)).astype(np.int64)
 
 
-def _bit(hashes: np.ndarray) -> np.ndarray:
-    return (hashes.view(np.uint64) >> np.uint64(32)).astype(np.int64) & (SEEN - 1)
+def _bit(hashes: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte of the table and the bit in it that stand for each hash."""
+    place = (hashes.view(np.uint64) >> np.uint64(32)).astype(np.int64) & (8 * len(table) - 1)
+    return place >> 3, np.left_shift(1, place & 7).astype(np.uint8)
+
+
+def _may_be_shared(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    byte, bit = _bit(hashes, table)
+    return (table[byte] & bit) != 0
 
 
 def _seen(shared: DataFrame) -> np.ndarray:
-    """A table of fixed size that holds True at the places of all shared
-    shingles.  It saves shuffling most of the others; in a corpus so large that
-    the table fills up, they are left to the join that follows."""
+    """A table of bits, set at the places of all shared shingles.  It saves
+    shuffling most of the others.  It has at least eight places for each shared
+    shingle, up to 32 MB in all; in a corpus so large that such a table fills up,
+    the others are left to the join that follows."""
+    least, most = SEEN
+    size = min(max(least, 1 << (8 * shared.count() - 1).bit_length()), most) // 8
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(SEEN, bool)
+        table = np.zeros(size, np.uint8)
         for batch in batches:
-            table[_bit(batch.column(0).to_numpy())] = True
-        yield pa.RecordBatch.from_pydict({"bits": [np.packbits(table).tobytes()]})
+            np.bitwise_or.at(table, *_bit(batch.column(0).to_numpy(), table))
+        yield pa.RecordBatch.from_pydict({"bits": [table.tobytes()]})
 
     packed = shared.mapInArrow(marked, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
-    return np.unpackbits(packed.treeAggregate(np.zeros(SEEN // 8, np.uint8), np.bitwise_or, np.bitwise_or, depth=4)).astype(bool)
+    return packed.treeAggregate(np.zeros(size, np.uint8), np.bitwise_or, np.bitwise_or, depth=4)
 
 
 def _levels(summaries: DataFrame) -> np.ndarray:
@@ -129,7 +139,7 @@ def _first_places(batches: Iterator[pa.RecordBatch], width: int, percent: int, l
                     reach[i, ahead[np.argsort(rank[ahead])]] = by_place
             used = reach.any(axis=0)
             if seen is not None:
-                used &= seen.value[_bit(found)]
+                used &= _may_be_shared(found, seen.value)
             tokens.append(found[used])
             reaches.append(reach[:, used])
             sizes.append(n)

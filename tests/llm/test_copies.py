@@ -3,10 +3,11 @@
 import hashlib
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from almanac.llm.exact_dedup import exact_copies
-from almanac.llm.similarity_join import similar_documents, without_near_copies
+from almanac.llm.similarity_join import _may_be_shared, _seen, similar_documents, without_near_copies
 from tests.llm.corpus import SCHEMA, made_up_documents
 
 
@@ -95,6 +96,15 @@ def test_one_row_of_a_repeated_document_stays(spark):
     assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if expected[r.doc_id][1] == r.doc_id)
 
 
+def test_most_unshared_shingles_are_ruled_out_among_many_shared_ones(spark):
+    shared = spark.range(4_000_000).select(F.xxhash64("id").alias("token"))
+    table = _seen(shared)
+    some = np.array([r.token for r in shared.limit(1000).collect()])
+    assert _may_be_shared(some, table).all()
+    others = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 10_000)
+    assert _may_be_shared(others, table).mean() < 0.2
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_copies(empty).collect() == []

@@ -93,16 +93,16 @@ def passage_matches(documents: DataFrame, phrases: DataFrame, words: int, slop:
     """``(phrase, doc_id, at, length, exact)``: where phrases occur in the
     documents.  ``at`` counts words from 0.
 
-    With ``slop`` the two rarest words may stand up to that many places
-    further apart or closer than in the phrase; such proximity matches that
-    aren't the exact phrase have ``exact`` false.
+    With ``slop`` every word of the phrase may stand up to that many places
+    further from its rarest word, or closer to it, than in the phrase; such
+    proximity matches that aren't the exact phrase have ``exact`` false.
     """
     spark = documents.sparkSession
     folder = fresh_folder(spark, "passage_index")
     rarest_terms(documents, phrases).write.parquet(f"{folder}/rarest")
     rarest = spark.read.parquet(f"{folder}/rarest")
     wanted = rarest.select("term").union(rarest.select("term2")).distinct()
-    positional_index(documents, wanted, words - 1).write.parquet(f"{folder}/postings")
+    positional_index(documents, wanted, words - 1 + slop).write.parquet(f"{folder}/postings")
     postings = spark.read.parquet(f"{folder}/postings")
 
     first = postings.join(broadcast_if_small(rarest), "term").withColumn("start", F.col("at") - F.col("place"))
@@ -114,6 +114,14 @@ def passage_matches(documents: DataFrame, phrases: DataFrame, words: int, slop:
         first = first.withColumn("at2", expected)
     both = first.join(second, ["doc_id", "term2", "at2"], "left_semi")
     found = F.slice("around", F.greatest(F.col("lead") - F.col("place"), F.lit(0)) + 1, F.size("phrase"))
+    if slop:
+        def is_near(i: Column) -> Column:
+            begin = F.col("lead") - F.col("place") + i - slop
+            inside = F.greatest(begin, F.lit(0))
+            nearby = F.slice("around", inside + 1, F.greatest(begin + 2 * slop + 1 - inside, F.lit(0)))
+            return F.array_contains(nearby, F.get("phrase", i))
+
+        both = both.filter(F.forall(F.sequence(F.lit(0), F.size("phrase") - 1), is_near))
     exact = (F.col("lead") >= F.col("place")) & (found == F.col("phrase"))
     matches = both.select("phrase", "doc_id", F.col("start").alias("at"), F.size("phrase").alias("length"), exact.alias("exact"))
     return matches.distinct() if slop else matches.filter("exact")

@@ -68,6 +68,14 @@ def test_proximity_matches(spark):
     assert {(r.doc_id, r.at) for r in near.filter("exact").collect()} == {(0, 0), (21, 0)}
 
 
+def test_proximity_matches_hold_all_words(spark):
+    docs = made_up_documents(spark, [
+        "alpha one two beta", "alpha one x beta", "alpha x y beta", "alpha x one two beta", "two one alpha beta", "alpha x y z one two beta"])
+    phrases = spark.createDataFrame([(["alpha", "one", "two", "beta"],)], "phrase array<string>")
+    near = passage_matches(docs, phrases, 4, slop=1).collect()
+    assert {(r.doc_id, r.exact) for r in near} == {(0, True), (21, False)}
+
+
 def test_empty_tables(spark):
     docs, bench = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "item_id bigint, text string")
     assert contamination(docs, made_up_benchmark(spark)).collect() == []

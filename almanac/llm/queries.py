@@ -6,7 +6,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm import chat, decontamination, exact_dedup, mixing, quality, secrets, similarity_join, token_files
+from almanac.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    fingerprint_join,
+    mixing,
+    quality,
+    secrets,
+    similarity_join,
+    token_files,
+    whitening,
+)
 from almanac.sources.tables import read_table
 from almanac.storage import fresh_folder
 
@@ -71,3 +82,25 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = quality.rated_documents(documents, read_table(spark, data_dir, "labels"))
     graded = quality.grade(documents, quality.train(rated), 2)
     return graded.withColumn("keep", F.col("p_wanted") >= quality.LEAST_GOOD)
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its fingerprint and the group of similar ones."""
+    return fingerprint_join.fingerprint_groups(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on each of the main components of all vectors, with how
+    much a component explains and how exact the whitening is."""
+    rows = whitening.usable(read_table(spark, data_dir, "embeddings"))
+    fitted = whitening.fit_whitening(rows)
+    if fitted is None:
+        return spark.createDataFrame(
+            [], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+        )
+    explained = F.array(*[F.lit(e).cast("double") for e in fitted.explained])
+    return whitening.whiten(rows, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(rows, fitted)).cast("double").alias("identity_error"),
+    )

@@ -82,6 +82,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and return it as the table read back.
+
+    For jobs that go through many rounds.  A checkpoint keeps what Spark has
+    inferred about the columns, and joining such tables again and again doubles
+    that each time, until planning runs out of memory; a table read back starts
+    anew."""
+    folder = fresh_folder(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def small_side(df: DataFrame, rows: int = 100_000) -> DataFrame:
     """``df``, computed once and marked for broadcasting if it has at most
     ``rows`` rows.

@@ -5,6 +5,7 @@ from almanac.functions.numbers import (
     figure_outcome,
     first_digit,
     read_figure,
+    read_written_figure,
     read_year,
 )
 from almanac.functions.text import clean_name, fold_name, normalise_header
@@ -17,5 +18,6 @@ __all__ = [
     "fold_name",
     "normalise_header",
     "read_figure",
+    "read_written_figure",
     "read_year",
 ]

@@ -29,6 +29,23 @@ def read_figure(c: str | Column) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
 
 
+# A whole-unit amount with a comma tail, and a decimal number with a comma.
+WHOLE_UNITS = r"^[+-]?[0-9]+,000\z"
+COMMA_DECIMAL = r"^[+-]?[0-9]+,[0-9]+\z"
+
+
+def read_written_figure(c: str | Column) -> Column:
+    """Like :func:`read_figure`, but also reads how people write numbers by
+    hand: '1,5' is 1.5, and '1234567,000' is an amount in whole currency units,
+    1234.567 thousand."""
+    text = F.trim(_col(c))
+    return (
+        F.when(text.rlike(WHOLE_UNITS), F.regexp_replace(text, ",000$", "").try_cast("double") / 1000)
+        .when(text.rlike(COMMA_DECIMAL), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
+        .otherwise(read_figure(c))
+    )
+
+
 def read_year(c: str | Column) -> Column:
     """The year text trimmed, a trailing '.digits' dropped, read as an int.
 

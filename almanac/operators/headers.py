@@ -68,3 +68,15 @@ def schema_drift(files: DataFrame) -> DataFrame:
         F.array_sort(F.array_except(names, expected)).alias("unexpected"),
         usable.alias("usable"),
     )
+
+
+def set_aside(files: DataFrame, required: list[str] = REQUIRED) -> DataFrame:
+    """The files that can't be read by their headers, with the ``reason``: a
+    required column is missing or occurs more than once.  Doubled inner spaces
+    count as one."""
+    names = F.transform("raw_headers", lambda h: F.regexp_replace(normalise_header(F.coalesce(h, F.lit(""))), "_+", "_"))
+    reasons = []
+    for column in required:
+        times = F.coalesce(F.size(F.filter(names, lambda n: n == column)), F.lit(0))
+        reasons.append(F.when(times == 0, f"{column} is missing").when(times > 1, F.concat(F.lit(f"{column} occurs "), times, F.lit(" times"))))
+    return files.select("file_id", "path", F.array_join(F.array(*reasons), "; ").alias("reason")).where(F.col("reason") != "")

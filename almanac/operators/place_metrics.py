@@ -227,7 +227,9 @@ def _rate(end_: F.Column, base: F.Column) -> F.Column:
 
 def shift_share(panel: DataFrame, states: DataFrame, start: int = 2010, end: int = 2021) -> DataFrame:
     """Shift-share split of each state's sector change from ``start`` to
-    ``end`` into national, sector-mix and competitive parts."""
+    ``end`` into national, sector-mix and competitive parts, which add up to
+    the change.  A sector that a state starts from nothing is competitive as a
+    whole."""
     matched = with_state(panel, states).where(
         F.col("state_code").isNotNull() & F.col("year").isin(start, end)
     )
@@ -255,14 +257,15 @@ def shift_share(panel: DataFrame, states: DataFrame, start: int = 2010, end: int
         .withColumn("_gsi", _rate(F.col("end_value"), F.col("base_value")))
     )
     b = F.col("base_value")
+    new = b == 0
     return joined.select(
         "state_code",
         "sector",
         "base_value",
         "end_value",
-        (b * F.col("_g")).alias("national"),
-        (b * (F.col("_gi") - F.col("_g"))).alias("mix"),
-        (b * (F.col("_gsi") - F.col("_gi"))).alias("competitive"),
+        F.when(new, 0.0).otherwise(b * F.col("_g")).alias("national"),
+        F.when(new, 0.0).otherwise(b * (F.col("_gi") - F.col("_g"))).alias("mix"),
+        F.when(new, F.col("end_value")).otherwise(b * (F.col("_gsi") - F.col("_gi"))).alias("competitive"),
     )
 
 

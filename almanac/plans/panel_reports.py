@@ -167,8 +167,10 @@ r AS (SELECT e.*, CASE WHEN t.tb <> 0 THEN t.te / t.tb - 1 END AS g,
   CASE WHEN si.sb <> 0 THEN si.se / si.sb - 1 END AS gi,
   CASE WHEN e.base_value <> 0 THEN e.end_value / e.base_value - 1 END AS gsi
   FROM e JOIN si USING (sector), t)
-SELECT state_code, sector, base_value, end_value, base_value * g AS national, base_value * (gi - g) AS mix,
-  base_value * (gsi - gi) AS competitive FROM r"""
+SELECT state_code, sector, base_value, end_value,
+  CASE WHEN base_value = 0 THEN 0 ELSE base_value * g END AS national,
+  CASE WHEN base_value = 0 THEN 0 ELSE base_value * (gi - g) END AS mix,
+  CASE WHEN base_value = 0 THEN end_value ELSE base_value * (gsi - gi) END AS competitive FROM r"""
 
 
 def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:

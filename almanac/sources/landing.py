@@ -10,7 +10,7 @@ from the scan's file metadata.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +19,6 @@ from pyspark.sql import types as T
 from almanac.functions.text import normalise_header_text
 from almanac.sources.tables import RAW_COLUMNS, RAW_SCHEMA
 
-# Header spellings seen in deliveries that name a raw column differently
-# once normalised: a doubled inner space in the municipality name header.
-HEADER_ALIASES = {"municipality__name": "municipality_name"}
-
 # Manifest encoding names and the charset names Spark's CSV reader accepts.
 CHARSETS = {"latin-1": "ISO-8859-1", "latin1": "ISO-8859-1", "iso-8859-1": "ISO-8859-1", "utf-8": "UTF-8", "utf8": "UTF-8"}
 
@@ -33,20 +29,21 @@ def _normalised_path(c: F.Column) -> F.Column:
     return F.regexp_replace(F.url_decode(c), r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
 
 
-def _column_names(raw_headers: list[str], aliases: Mapping[str, str]) -> list[str]:
-    return [aliases.get(n, n) for n in (normalise_header_text(h) for h in raw_headers)]
+def column_of_cell(cell: str | None) -> str:
+    """The column that a header cell names; doubled inner spaces count as one."""
+    return re.sub("_+", "_", normalise_header_text(cell or ""))
 
 
 def read_delivered_csv(
     spark: SparkSession,
     files: DataFrame,
     root: str,
-    aliases: Mapping[str, str] = HEADER_ALIASES,
     keep_empty_strings: bool = True,
 ) -> DataFrame:
     """Raw rows of every delivered file under ``root`` (the manifest's paths
     are relative to it).  Columns a file lacks are NULL; extra columns are
-    dropped; a missing file fails the read.
+    dropped, and so are later ones of the same name (``headers.set_aside`` lists
+    files in which that matters); a missing file fails the read.
 
     With ``keep_empty_strings`` an unquoted empty field is NULL and a quoted
     one ("") an empty string, as Spark's own CSV writer writes them; without
@@ -59,7 +56,7 @@ def read_delivered_csv(
     )
     parts = []
     for fmt in formats:
-        names = _column_names(list(fmt.raw_headers), aliases)
+        names = [column_of_cell(h) for h in fmt.raw_headers]
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
         scan = (
             spark.read.schema(schema)

@@ -4,9 +4,9 @@ header spelling.  The files and rows are made up for the test."""
 import datetime as dt
 import os
 
-from almanac.operators.headers import schema_drift
+from almanac.operators.headers import schema_drift, set_aside
 from almanac.operators.silver import to_silver
-from almanac.plans.medallion import Lake, build_silver_from_csv
+from almanac.plans.medallion import FILES_SET_ASIDE, Lake, build_silver_from_csv
 from almanac.sources.landing import read_delivered_csv
 from almanac.sources.tables import RAW_COLUMNS, SCHEMAS
 
@@ -64,3 +64,24 @@ def test_empty_manifest_gives_the_raw_schema(spark, tmp_path):
     files = spark.createDataFrame([], SCHEMAS["source_files"])
     out = read_delivered_csv(spark, files, str(tmp_path))
     assert out.schema == RAW_SCHEMA and out.count() == 0
+
+
+def test_files_with_unclear_headers_are_set_aside(spark, tmp_path):
+    """Files and headers are made up, three of them faulty on purpose."""
+    headers = [
+        ["AGRO VALUE,", " municipality  name ", "Year"],
+        ["Year", "Municipality Name"],
+        ["Year", "Municipality Name", "Agro Value", "agro value"],
+        ["Year", "YEAR", "Notes", "Agro Value"],
+    ]
+    files = []
+    for i, cells in enumerate(headers):
+        files.append((i, f"{i}.csv", 2024, dt.datetime(2024, 1, 1), cells, 1, ";", "utf-8"))
+        write(f"{tmp_path}/zone/{i}.csv", ";".join(cells) + "\n5;Norte;2010\n", "utf-8")
+    files = spark.createDataFrame(files, SCHEMAS["source_files"])
+    reasons = {r.file_id: r.reason for r in set_aside(files).collect()}
+    assert reasons == {1: "agro_value is missing", 2: "agro_value occurs 2 times", 3: "year occurs 2 times; municipality_name is missing"}
+    lake = Lake(str(tmp_path / "lake"))
+    assert build_silver_from_csv(spark, files, f"{tmp_path}/zone", lake) == 1
+    assert [tuple(r) for r in lake.read(spark, lake.silver()).collect()] == [("NORTE", 2010, 5.0)]
+    assert {r.file_id for r in lake.read(spark, lake.path(FILES_SET_ASIDE)).collect()} == {1, 2, 3}

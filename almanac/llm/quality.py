@@ -14,12 +14,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.common import known_id, whole_text
-
 BUCKETS = 1 << 18
 #: Documents count as good from this probability on.  Losing a good one is worse than keeping a dull one.
 LEAST_GOOD = 0.3
@@ -102,27 +100,38 @@ def fit(sets: list[np.ndarray], grades: np.ndarray, n_grades: int, l1: float = 0
     return OrdinalModel(whole, thresholds)
 
 
-def train(rated: DataFrame, n_grades: int = 3, most_rows: int = 10_000) -> OrdinalModel:
-    """Fit a model on ``rated`` (``doc_id, text, grade``), grades from 0.
+def _found(texts: pa.Array, buckets: Buckets) -> list[np.ndarray]:
+    return [features(t.as_py() or "", buckets) for t in texts]
+
 
-    At most ``most_rows`` rows are used, those with the lowest hashes of their
-    doc_id.  Rows without a grade are left out.  Without any rows every
+def train(rated: DataFrame, n_grades: int = 3) -> OrdinalModel:
+    """Fit a model on ``rated`` (``text, grade``), grades from 0: a sample of
+    bounded size, as :func:`rated_documents` gives it.  Without any rows every
     document scores 0.
     """
 
-    def sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = Buckets()
-        for part in parts:
-            yield pd.DataFrame({"grade": part["grade"], "found": [features(t, buckets).tobytes() for t in part["text"]]})
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"grade": batch.column(0), "found": [f.tobytes() for f in _found(batch.column(1), buckets)]},
+                                             pa.schema([("grade", pa.int32()), ("found", pa.binary())]))
 
-    graded = rated.filter("grade is not null")
-    some = graded.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    sample = graded.select("doc_id", whole_text().alias("text"), "grade").join(F.broadcast(some), "doc_id", "left_semi")
-    rows = sample.mapInPandas(sets, "grade int, found binary").collect()
+    rows = rated.select("grade", "text").mapInArrow(sets, "grade int, found binary").collect()
     rows.sort()  # the same model whatever order the rows come in
     return fit([np.frombuffer(r.found, np.int32) for r in rows], np.array([r.grade for r in rows], np.int64), n_grades)
 
 
+class Grader:
+    """Grades texts within a task."""
+
+    def __init__(self, model: OrdinalModel):
+        self.model, self.buckets = OrdinalModel(model.weights.astype(np.float32), model.thresholds), Buckets()
+
+    def reaches(self, texts: pa.Array) -> np.ndarray:
+        scores = [self.model.weights[f].sum(dtype=float) for f in _found(texts, self.buckets)]
+        return self.model.reaches(np.array(scores, float))
+
+
 def grade(documents: DataFrame, model: OrdinalModel, wanted: int) -> DataFrame:
     """``doc_id, expected_grade, p_wanted`` for every document;
     ``p_wanted`` is the probability of the grade ``wanted`` or more.
@@ -130,31 +139,39 @@ def grade(documents: DataFrame, model: OrdinalModel, wanted: int) -> DataFrame:
     NULL counts as the empty text, which holds no tokens and scores 0.
     Repeated doc_ids give repeated rows; other columns are ignored.
     """
-    weights, thresholds = model.weights.astype(np.float32), model.thresholds
 
-    def score(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        buckets = Buckets()
-        for part in parts:
-            scores = np.array([weights[features(t, buckets)].sum(dtype=float) for t in part["text"]], float)
-            reached = OrdinalModel(weights, thresholds).reaches(scores)
-            yield pd.DataFrame({"doc_id": part["doc_id"], "expected_grade": reached.sum(axis=1), "p_wanted": reached[:, wanted - 1]})
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grader = Grader(model)
+        for batch in batches:
+            reached = grader.reaches(batch.column(1))
+            columns = [batch.column(0), pa.array(reached.sum(axis=1)), pa.array(reached[:, wanted - 1])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "expected_grade", "p_wanted"])
+
+    return documents.select("doc_id", "text").mapInArrow(score, "doc_id bigint, expected_grade double, p_wanted double")
 
-    return documents.select("doc_id", whole_text().alias("text")).mapInPandas(
-        score, "doc_id bigint, expected_grade double, p_wanted double"
-    )
 
+def rated_documents(documents: DataFrame, labels: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """``doc_id, text, grade`` of documents with a grade from their labels: 0
+    toxic, 1 of low quality, 2 good.  Documents without a label of either kind
+    that is needed are left out.
 
-def rated_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a grade from their labels: 0 toxic, 1 of low quality,
-    2 good.  A missing label of either kind leaves the grade open."""
+    At most ``most_rows`` documents are taken, those with the lowest hashes of
+    their doc_id.  They are picked by doc_id alone, so no text is shuffled."""
     rating = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, F.when(F.col("quality") == 1, 2).when(F.col("quality") == 0, 1))
-    return documents.select("doc_id", "text").join(labels.select("doc_id", rating.alias("grade")), "doc_id")
+    graded = labels.select("doc_id", rating.alias("grade")).filter("grade is not null")
+    some = graded.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(most_rows)
+    return documents.select("doc_id", "text").join(F.broadcast(some), "doc_id")
 
 
 def good_documents(documents: DataFrame, labels: DataFrame, least: float = LEAST_GOOD) -> DataFrame:
     """The documents that are good with a probability of ``least`` or more,
-    with all their columns.  Those without a doc_id are judged too."""
-    named = documents.select(known_id().alias("doc_id"), "text")
-    graded = grade(named, train(rated_documents(documents, labels)), 2)
-    rejected = graded.filter(F.col("p_wanted") < least).select(F.col("doc_id").alias("_id"))
-    return documents.withColumn("_id", known_id()).join(rejected, "_id", "left_anti").select(*documents.columns)
+    with all their columns.  Every row is judged by its own text where it is
+    read, with or without a doc_id."""
+    model = train(rated_documents(documents, labels))
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grader = Grader(model)
+        for batch in batches:
+            yield batch.filter(pa.array(grader.reaches(batch.column("text"))[:, 1] >= least))
+
+    return documents.mapInArrow(good, documents.schema)

@@ -9,13 +9,14 @@ branches that differ, down to the records.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.storage import fresh_folder
+from almanac.storage import fresh_folder, reliable_checkpoint
 
 RANGE_BYTES = 1 << 16
 FANOUT = 16
@@ -23,7 +24,7 @@ _END = "\r\n\r\n"
 
 
 def write_warc(pages: DataFrame, folder: str, records_per_file: int = 4000) -> None:
-    """Write ``url, html`` rows as resource records.  NULL counts as empty.
+    """Write ``url, html`` rows as resource records, in gzip files.  NULL counts as empty.
     ``page_id`` names the record, so that equal input gives equal files."""
     html, url = F.coalesce("html", F.lit("")), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", " ")
     head = F.concat(
@@ -31,7 +32,23 @@ def write_warc(pages: DataFrame, folder: str, records_per_file: int = 4000) -> N
         F.lit(">\r\nWARC-Target-URI: "), url, F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(html).cast("string"),
     )
     records = pages.select(F.concat(head, F.lit(_END), html).alias("record"))
-    records.write.option("lineSep", _END).option("maxRecordsPerFile", records_per_file).text(folder)
+    records.write.option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(folder)
+
+
+def _plain(content: bytes) -> bytes:
+    """A file's content, unpacked if it is in gzip format, as a whole or
+    record by record.  From a damaged record on it stays packed."""
+    parts = []
+    while content.startswith(b"\x1f\x8b"):
+        unpacker = zlib.decompressobj(31)
+        try:
+            parts.append(unpacker.decompress(content) + unpacker.flush())
+        except zlib.error:
+            break
+        if not unpacker.eof:
+            break
+        content = unpacker.unused_data
+    return b"".join([*parts, content])
 
 
 def _records(content: bytes) -> Iterator[tuple[int, int, str, bytes]]:
@@ -56,20 +73,22 @@ def _records(content: bytes) -> Iterator[tuple[int, int, str, bytes]]:
 
 def read_record_hashes(spark: SparkSession, folder: str) -> DataFrame:
     """``file, offset, length, uri, sha256`` of every record of the files in
-    ``folder``.  Files are named by their part number, which replicas share.
-    One file is read at a time, so files should stay below a few hundred MB."""
+    ``folder``, plain or gzip.  Offsets count unpacked bytes.  Replicas share
+    the names of their files; files that Spark wrote go by part number.
+    One file is read at a time, so files should stay below a few hundred MB.  A
+    record lost in the middle of a file moves all later ones."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = [(name, a, n, u, hashlib.sha256(r).hexdigest()) for a, n, u, r in _records(content.as_py())]
+                found = [(name, a, n, u, hashlib.sha256(r).hexdigest()) for a, n, u, r in _records(_plain(content.as_py()))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()))],
                     ["file", "offset", "length", "uri", "sha256"],
                 ) if found else pa.RecordBatch.from_pydict({"file": pa.array([], pa.string()), "offset": pa.array([], pa.int64()), "length": pa.array([], pa.int64()), "uri": pa.array([], pa.string()), "sha256": pa.array([], pa.string())})
 
     name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"-[0-9a-f]{8}-[0-9a-f-]{27}", "")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    files = spark.read.format("binaryFile").load(folder)
     return files.select(name.alias("file"), "content").mapInArrow(
         read, "file string, offset bigint, length bigint, uri string, sha256 string"
     )
@@ -114,7 +133,7 @@ def audit_replicas(records: DataFrame, replica: DataFrame) -> DataFrame:
         if suspects is not None:
             above = suspects.select("file", F.col("node").alias("parent"))
             a, b = (x.withColumn("parent", F.expr(f"node div {FANOUT}")).join(above, ["file", "parent"], "left_semi") for x in (a, b))
-        suspects = (
+        suspects = reliable_checkpoint(
             a.select("file", "node", F.col("sha256").alias("a")).join(b.select("file", "node", F.col("sha256").alias("b")), ["file", "node"], "full")
             .filter(~F.col("a").eqNullSafe(F.col("b"))).select("file", "node")
         )

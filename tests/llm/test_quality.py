@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from almanac.llm.quality import good_documents, grade, rated_documents, train
+from almanac.llm.quality import fit, good_documents, grade, rated_documents, train
 from tests.llm.corpus import SCHEMA, made_up_documents, made_up_texts
 
 LABELS = "doc_id bigint, quality int, toxic int, text string"
@@ -40,6 +41,28 @@ def test_held_out_accuracy(spark):
     assert 0 < good.count() < docs.count()
 
 
+def test_fit_matches_a_plain_optimiser():
+    """Without the first penalty the fit is the least of the negative
+    log-likelihood plus a small quadratic term."""
+    rng = np.random.default_rng(5)
+    sets = [np.flatnonzero(rng.random(4) < 0.5).astype(np.int32) for _ in range(80)]
+    grades = np.array([np.searchsorted([-0.5, 1.0], s.sum() - 2 + rng.logistic()) for s in sets])
+    model = fit(sets, grades, 3, l1=0.0, steps=3000)
+    held = np.array([[b in s for b in range(4)] for s in sets], float)
+
+    def loss(at):
+        below = 1 / (1 + np.exp((held @ at[:4])[:, None] - at[None, 4:]))
+        below = np.hstack([np.zeros((80, 1)), below, np.ones((80, 1))])
+        i = np.arange(80)
+        return -np.log(below[i, grades + 1] - below[i, grades]).sum() + 0.025 * (at[:4] ** 2).sum()
+
+    at = np.array([0.0] * 4 + [-1.0, 1.0])
+    for _ in range(4000):
+        slope = np.array([(loss(at + d) - loss(at - d)) / 2e-5 for d in np.eye(6) * 1e-5])
+        at = at - 0.02 * slope
+    assert np.abs(np.concatenate([model.weights[:4], model.thresholds]) - at).max() < 1e-3
+
+
 def test_odd_rows(spark):
     docs = made_up_documents(spark)
     none = spark.createDataFrame([], LABELS)

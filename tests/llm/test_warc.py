@@ -1,5 +1,6 @@
 """Audits of web archives whose replica was damaged on purpose."""
 
+import gzip
 import hashlib
 
 from almanac.llm import warc
@@ -39,6 +40,26 @@ def test_audit_finds_exactly_the_damage(spark):
     assert {(r.uri, r.status) for r in found} == {(f"http://example.org/{i}", "changed") for i in (3, 400, 899)}
 
 
+def test_ordinary_archives_packed_record_by_record(spark, tmp_path):
+    """Records made up for the test; one byte of the last is damaged on purpose."""
+    records = [b"WARC/1.0\r\nWARC-Target-URI: u%d\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" % i for i in range(3)]
+    packed = [gzip.compress(r) for r in records]
+    packed[2] = packed[2][:30] + bytes([packed[2][30] ^ 255]) + packed[2][31:]
+    (tmp_path / "pages.warc.gz").write_bytes(b"".join(packed))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "empty.warc").write_bytes(b"")
+    found = sorted((r.file, r.offset, r.uri, r.sha256) for r in warc.read_record_hashes(spark, str(tmp_path)).collect())
+    whole = [(i * len(records[0]), f"u{i}", hashlib.sha256(r).hexdigest()) for i, r in enumerate(records)]
+    assert [f[1:] for f in found if f[0] == "plain.warc"] == whole
+    assert [f[1:] for f in found if f[0] == "pages.warc.gz"][:2] == whole[:2]
+    assert [f[1:3] for f in found if f[0] == "pages.warc.gz"][2:] == [(2 * len(records[0]), "")]
+
+
+def test_an_empty_archive(spark):
+    none = hashes(spark, [])
+    assert none.collect() == [] and warc.audit_replicas(none, none).collect() == []
+
+
 def test_lost_and_added_records(spark):
     """Table of hashes with rows taken out and put in at the end."""
     first = hashes(spark, made_up_pages())

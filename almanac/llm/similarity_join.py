@@ -223,7 +223,9 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
     shared = reliable_checkpoint(held.groupBy("token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1").select("token"))
     seen = spark.sparkContext.broadcast(_seen(shared))
     held = texts.mapInArrow(lambda b: _first_places(b, width, percent, levels, seen), columns)
-    held.join(shared, "token").join(groups.select("doc_id"), "doc_id").write.parquet(f"{folder}/places")
+    # the few documents whose set another one stands for; leaving them out so saves dealing all shingles by document
+    others = reliable_checkpoint(listed.filter("n > 0").select("doc_id").join(groups.select("doc_id"), "doc_id", "left_anti").distinct())
+    held.join(shared, "token").join(broadcast_if_small(others), "doc_id", "left_anti").write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places").select("token", "doc_id", F.struct("n", *REACHES).alias("at"))
 
     # one partner for each document: the first document of most of its rare shingles
@@ -240,7 +242,7 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
     links = reliable_checkpoint(_similar(partners, texts, f"{folder}/partner_sets", percent, width))
 
     # all pairs that are still in different components and pass every order
-    found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    found = broadcast_if_small(connected_components(links).select(F.col("node").alias("doc_id"), "component"))
     places.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
     parted = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")

@@ -128,9 +128,9 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bits = batch.column(0).to_numpy()
-        keys, rows, sides = join_keys(bits.view(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(bits[rows]), pa.array(sides)], ["key", "bits", "side"])
+        keys, rows, sides = join_keys(batch.column(0).to_numpy().view(np.uint64))
+        own = [column.take(pa.array(rows)) for column in batch.columns]
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sides), *own], ["key", "side", "bits", "component"])
 
 
 def _close(a: str, b: str) -> F.Column:
@@ -139,21 +139,22 @@ def _close(a: str, b: str) -> F.Column:
 
 def _links(distinct: DataFrame) -> DataFrame:
     """Links ``a, b`` between fingerprints (column ``bits``) that differ in at
-    most four bits: enough of them to connect all that are connected."""
-    keyed = distinct.mapInArrow(_keyed, "key bigint, bits bigint, side tinyint")
+    most four bits: enough of them to connect all that are connected.  The
+    joins themselves compare, so pairs that only share a key are never listed."""
+    columns = "key bigint, side tinyint, bits bigint, component bigint"
+    keyed = distinct.select("bits", F.lit(None).cast("long").alias("component")).mapInArrow(_keyed, columns).select("key", "bits")
     ends = keyed.groupBy("key").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).filter("low < high")
-    shared = reliable_checkpoint(keyed.join(ends, "key"))
-    first = reliable_checkpoint(
-        shared.select(F.col("bits").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-        .filter((F.col("a") != F.col("b")) & _close("a", "b")).distinct()
-    )
+    linked = {end: (F.col("bits") != F.col(end)) & _close("bits", end) for end in ("low", "high")}
+    near = keyed.join(ends.withColumnRenamed("key", "_key"), (F.col("key") == F.col("_key")) & (linked["low"] | linked["high"]))
+    partners = F.array_compact(F.array(*[F.when(is_near, F.col(end)) for end, is_near in linked.items()]))
+    first = reliable_checkpoint(near.select(F.col("bits").alias("a"), F.explode(partners).alias("b")).distinct())
+
     found = connected_components(first).select(F.col("node").alias("bits"), "component")
-    placed = reliable_checkpoint(
-        shared.select("key", "bits", "side").join(found, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
-    )
-    one = placed.filter("side != 2").select("key", F.col("bits").alias("a"), F.col("component").alias("c_a"))
-    two = placed.filter("side != 1").select("key", F.col("bits").alias("b"), F.col("component").alias("c_b"))
-    apart = (one["key"] == two["key"]) & (F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & _close("a", "b")
+    placed = distinct.join(found, "bits", "left").select("bits", F.coalesce("component", "bits").alias("component"))
+    again = placed.mapInArrow(_keyed, columns)
+    one = again.filter("side != 2").select("key", F.col("bits").alias("a"), F.col("component").alias("c_a"))
+    two = again.filter("side != 1").select(F.col("key").alias("_key"), F.col("bits").alias("b"), F.col("component").alias("c_b"))
+    apart = (F.col("key") == F.col("_key")) & (F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & _close("a", "b")
     return first.union(one.join(two, apart).select("a", "b").distinct())
 
 

@@ -9,7 +9,7 @@ from almanac.sources.tables import (
 )
 from almanac.sources.files import from_rows, read_csv, read_lake_table, write_lake_table
 from almanac.sources.landing import read_delivered_csv
-from almanac.sources.warehouse import count_jdbc, embedded_warehouse_url, read_jdbc, write_jdbc
+from almanac.sources.warehouse import count_jdbc, embedded_warehouse_url, read_jdbc, replace_table, write_jdbc
 
 __all__ = [
     "RAW_COLUMNS",
@@ -24,6 +24,7 @@ __all__ = [
     "read_lake_table",
     "read_raw",
     "read_table",
+    "replace_table",
     "write_jdbc",
     "write_lake_table",
 ]

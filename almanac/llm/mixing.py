@@ -1,13 +1,13 @@
 """Mixing sources to target weights, in blocks of a fixed number of words.
 
 The words of each source, in doc_id order, are packed into blocks.  A source's
-target says how many of its blocks the mix takes.  All taken blocks are dealt
-to the slots of the output shards by one pseudorandom permutation, so the
-counts of the sources in a shard are a multinomial draw, given that each
-source's total is exact.  Which block fills a source's slot follows from a
-pseudorandom permutation of that source's block numbers, one per pass over the
-source.  The permutations are computed, not stored or sorted, and depend on
-the seed only, so a rerun gives the same mix.
+target says how many of its blocks the mix takes.  Every output shard draws how
+many of its slots each source fills: a multinomial draw, given that each
+source's total over all shards is exact.  A source's slots, shard after shard,
+then go through a pseudorandom permutation of its block numbers, one per pass
+over the source, which says which block fills which slot.  The permutations are
+computed, not stored or sorted, and depend on the seed only, so a rerun gives
+the same mix.
 """
 
 from __future__ import annotations
@@ -69,8 +69,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return levelled.select("source_no", "source", "source_size", target.alias("target"))
 
 
-def _slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
-    """One row per slot of the mix: its shard and the block that fills it."""
+def shard_counts(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
+    """``shard, source_no, blocks, slots, count``: how many slots of each output
+    shard a source fills.  The tickets of all sources are dealt to the
+    ``slots`` slots of the mix at random."""
     chunk, parts = 1 << 16, int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     totals = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     drawn = sources.filter("draws > 0").select(
@@ -78,18 +80,35 @@ def _slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
         F.coalesce(F.sum("draws").over(totals), F.lit(0)).alias("first_ticket"),
         F.sum("draws").over(Window.partitionBy()).alias("slots"),
     )
-    # a large source is spread over tasks before its draws are listed
+    # a large source is spread over tasks before its tickets are listed
     chunks = drawn.withColumn(
         "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(draws - 1) div {chunk}")))
     ).repartition(parts, "source_no", "chunk")
     last = F.least(F.col("draws"), (F.col("chunk") + 1) * chunk) - 1
-    draws = chunks.withColumn("draw", F.explode(F.sequence(F.col("chunk") * chunk, last)))
+    tickets = chunks.withColumn("draw", F.explode(F.sequence(F.col("chunk") * chunk, last)))
     slot = shuffled_index(F.col("first_ticket") + F.col("draw"), F.col("slots"), F.lit(seed))
+    return (
+        tickets.withColumn("slot", slot).withColumn("shard", F.expr(f"slot div {shard_slots}"))
+        .groupBy("shard", "source_no", "blocks", "slots").agg(F.count(F.lit(1)).alias("count"))
+    )
+
+
+def _slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
+    """One row per slot of the mix: its shard and the block that fills it."""
+    counts = prefix_within(
+        shard_counts(sources, shard_slots, seed), ["source_no"], [F.col("shard")], weight="count", before="first_draw"
+    )
+    # a shard has no more sources than slots
+    earlier = Window.partitionBy("shard").orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
+    filled = counts.withColumn("first_place", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    one = filled.withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1)))
+    one = one.withColumn("draw", F.col("first_draw") + F.col("i"))
     a_pass = F.expr("draw div blocks")
     block = shuffled_index(F.col("draw") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("source_no"), a_pass)
-    return draws.select(
-        "source_no", block.alias("block"), slot.alias("slot")
-    ).withColumn("shard", F.expr(f"slot div {shard_slots}"))
+    begin = F.col("shard") * shard_slots
+    in_shard = F.least(F.lit(shard_slots), F.col("slots") - begin)
+    slot = begin + shuffled_index(F.col("first_place") + F.col("i"), in_shard, F.lit(seed), F.col("shard"))
+    return one.select("source_no", block.alias("block"), slot.alias("slot"), "shard")
 
 
 def mix_plan(
@@ -107,7 +126,7 @@ def mix_plan(
     ``source``, ``digest`` (a hash of the two and the text), ``copy`` (numbers
     rows that are equal in these, from 1), ``size`` (words), ``source_size``, ``target``, ``taken`` (words the mix
     takes, repeats counted) and ``parts`` (ranges of its words, each with how
-    often it is taken).  ``slots`` lists, per output shard and slot, the source
+    often it is taken, and the place in a block that it fills).  ``slots`` lists, per output shard and slot, the source
     number and block that fill it.
 
     A document without words (NULL, empty, only white space) takes no part.
@@ -127,7 +146,7 @@ def mix_plan(
             "draws", F.when(F.col("source_size") > 0, (passes * blocks + part).cast("long")).otherwise(0)
         )
     )
-    slots = _slots(sources, shard_slots, seed)
+    slots = reliable_checkpoint(_slots(sources, shard_slots, seed))
     uses = slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
 
     facts = sources.select(F.struct("source").alias("_source"), "source_no", "source_size", "target")
@@ -140,9 +159,10 @@ def mix_plan(
     )
     begin = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
+    place = F.col("start") + begin - F.col("block") * block_words
     pieces = covered.join(uses, ["source_no", "block"], "left").select(
         "doc_id", "source", "digest", "copy", "size", "source_size", "target",
-        F.when(F.col("times") > 0, F.struct(begin.alias("begin"), end.alias("end"), "times")).alias("part"),
+        F.when(F.col("times") > 0, F.struct(begin.alias("begin"), end.alias("end"), "times", "source_no", "block", place.alias("place"))).alias("part"),
     )
     per_document = pieces.groupBy("doc_id", "source", "digest", "copy", "size", "source_size", "target").agg(
         F.coalesce(F.sum(F.expr("(part.end - part.begin) * part.times")), F.lit(0)).alias("taken"),
@@ -151,16 +171,9 @@ def mix_plan(
     return per_document, slots
 
 
-def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
-    """The documents with the words that the mix takes of them, in the columns
-    of ``documents``.
-
-    A document taken in part keeps those words; one taken twice holds them
-    twice, one copy after the other.  Documents of which nothing is taken are
-    left out.  White space between words stays as it was.  Each row of a
-    repeated document holds what the mix takes of that row.
-    """
-    per_document, _ = mix_plan(documents, **settings)
+def _with_parts(documents: DataFrame, per_document: DataFrame) -> DataFrame:
+    """The documents of which words are taken, with ``_parts`` and ``_words``
+    (each word with the white space after it)."""
     taken = reliable_checkpoint(per_document.select(
         F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.col("copy").alias("_copy"), F.col("parts").alias("_parts")
     ))
@@ -173,16 +186,46 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     again = keyed.join(repeated, same, "left_semi").withColumn("_number", number)
     rows = keyed.join(repeated, same, "left_anti").withColumn("_number", F.lit(1)).union(again)
     words = F.regexp_extract_all(whole_text(), F.lit(f"{WORD}{SPACE}*"), F.lit(0))
+    return rows.join(parts, same & (F.col("_number") == F.col("_copy"))).withColumn("_words", words)
+
+
+def _cut(part: Column) -> Column:
+    return F.array_join(F.slice("_words", (part["begin"] + 1).cast("int"), (part["end"] - part["begin"]).cast("int")), "")
+
+
+def mixed_shards(documents: DataFrame, **settings) -> DataFrame:
+    """The mix as it is read in training: ``shard, slot, source, block, text``,
+    one row per slot of every output shard, with the words of its block.
+
+    A block may hold the end of one document and the start of the next, parted
+    by a line break.  An empty table gives an empty result."""
+    per_document, slots = mix_plan(documents, **settings)
+    parts = _with_parts(documents, per_document).select("source", "_words", F.explode("_parts").alias("part"))
+    pieces = parts.select("source", "part.source_no", "part.block", F.struct("part.place", _cut(F.col("part")).alias("text")).alias("piece"))
+    # every piece has a word at least, so a block has few
+    blocks = pieces.groupBy("source_no", "source", "block").agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
+    text = F.array_join(F.col("pieces.text"), "\n")
+    return slots.join(blocks, ["source_no", "block"]).select("shard", "slot", "source", "block", text.alias("text"))
+
+
+def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
+    """The documents with the words that the mix takes of them, in the columns
+    of ``documents``.
+
+    A document taken in part keeps those words; one taken twice holds them
+    twice, one copy after the other.  Documents of which nothing is taken are
+    left out.  White space between words stays as it was.  Each row of a
+    repeated document holds what the mix takes of that row.
+    """
+    per_document, _ = mix_plan(documents, **settings)
+    joined = _with_parts(documents, per_document)
 
     def copy(number: Column) -> Column:
         wanted = F.filter("_parts", lambda p: p["times"] >= number)
-        cut = F.transform(wanted, lambda p: F.array_join(
-            F.slice("_words", (p["begin"] + 1).cast("int"), (p["end"] - p["begin"]).cast("int")), ""))
-        return F.array_join(cut, "")
+        return F.array_join(F.transform(wanted, _cut), "")
 
     times = F.array_max(F.transform("_parts", lambda p: p["times"]))
     text = F.array_join(F.transform(F.sequence(F.lit(1).cast("long"), times), copy), "\n")
-    joined = rows.join(parts, same & (F.col("_number") == F.col("_copy"))).withColumn("_words", words)
     changed = {"text": text}
     if "n_chars" in documents.columns:
         changed["n_chars"] = F.length("text").cast("long")

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from almanac.llm.mixing import mix_plan, mixed_documents, shuffled_index
+from almanac.llm.mixing import mix_plan, mixed_documents, mixed_shards, shard_counts, shuffled_index
 from tests.llm.corpus import SCHEMA, made_up_documents
 
 
@@ -60,10 +60,38 @@ def test_mixed_documents_hold_the_taken_words(spark):
     assert all(set(r.text.split()) <= set(whole[r.doc_id]) for r in mixed.collect())
 
 
+def test_shards_draw_their_sources(spark):
+    sources = spark.createDataFrame([(0, 40, 50), (1, 100, 30), (2, 5, 0)], "source_no int, blocks bigint, draws bigint")
+    rows = shard_counts(sources, 16, 17).collect()
+    per_shard, per_source = Counter(), Counter()
+    for r in rows:
+        per_shard[r.shard] += r["count"]
+        per_source[r.source_no] += r["count"]
+    assert per_shard == {shard: 16 for shard in range(5)} and per_source == {0: 50, 1: 30}
+    assert len({r["count"] for r in rows if r.source_no == 0}) > 1  # drawn, not shared out evenly
+
+
+def test_what_is_taken_follows_from_the_blocks_of_the_shards(spark):
+    docs = made_up_documents(spark)
+    split = lambda text: (text or "").replace("\xa0", "_").split()
+    source_words = {}
+    for r in sorted(docs.collect(), key=lambda r: r.doc_id):
+        source_words.setdefault(r.source, []).extend((r.doc_id, word) for word in split(r.text))
+    rows = mixed_shards(docs, block_words=8, shard_slots=64).collect()
+    assert sorted((r.shard, r.slot) for r in rows) == [(i // 64, i) for i in range(len(rows))]
+    taken = Counter()
+    for r in rows:
+        block = source_words[r.source][8 * r.block : 8 * r.block + 8]
+        assert split(r.text) == [word for _, word in block]
+        taken.update(doc_id for doc_id, _ in block)
+    per_document, _ = mix_plan(docs, block_words=8, shard_slots=64)
+    assert {r.doc_id: r.taken for r in per_document.collect() if r.taken} == taken
+
+
 def test_repeated_rows_and_rows_without_an_id(spark):
     docs = made_up_documents(spark)
     nameless = docs.limit(20).withColumn("doc_id", F.lit(None).cast("long"))
-    rows = docs.union(docs).union(nameless).localCheckpoint()
+    rows = docs.union(docs).union(nameless).checkpoint()
     per_document = mix_plan(rows, block_words=8)[0].collect()
     assert len(per_document) == rows.count()
     assert all(r.taken <= 2 * r["size"] for r in per_document)
@@ -77,3 +105,4 @@ def test_repeated_rows_and_rows_without_an_id(spark):
 def test_empty_table(spark):
     per_document, slots = mix_plan(spark.createDataFrame([], SCHEMA))
     assert per_document.collect() == [] and slots.collect() == []
+    assert mixed_shards(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -32,7 +32,7 @@ TOUCHED_BY = {"entity_year": ["entity", "year"], "year_total": ["year"], "top_en
 BUILDERS = {"entity_year": gold.entity_year, "year_total": gold.year_total, "top_entities": gold.top_entities, "growth": gold.growth}
 
 
-def _among(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def among(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """``rows`` with (left_semi) or without (left_anti) those in ``keys``; NULL is a key like any other."""
     same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(keys[c]) for c in keys.columns])
     return rows.join(keys, same, how)
@@ -95,15 +95,15 @@ class IncrementalGold:
             return F.broadcast(keys) if few else keys
 
         touched = keys_in(["entity", "year"])
-        summed = _among(silver, touched, "left_semi").unionByName(changes).groupBy("entity", "year").agg(F.sum("value").alias("value"))
-        silver = self._write("silver", last + 1, _among(silver, touched, "left_anti").unionByName(summed))
+        summed = among(silver, touched, "left_semi").unionByName(changes).groupBy("entity", "year").agg(F.sum("value").alias("value"))
+        silver = self._write("silver", last + 1, among(silver, touched, "left_anti").unionByName(summed))
         lines = []
         for name, build in BUILDERS.items():
             keys, old = keys_in(TOUCHED_BY[name]), self.read(name, last)
-            fresh = stored(build(_among(silver, keys, "left_semi")).select(*GOLD_COLUMNS[name]))
-            self._write(name, last + 1, _among(old, keys, "left_anti").unionByName(fresh))
+            fresh = stored(build(among(silver, keys, "left_semi")).select(*GOLD_COLUMNS[name]))
+            self._write(name, last + 1, among(old, keys, "left_anti").unionByName(fresh))
             row_keys = KEYS.get(name, ["entity", "year"])
-            inserted, updated, deleted = count_changes(_among(old, keys, "left_semi"), fresh, row_keys, COMPARED[name])
+            inserted, updated, deleted = count_changes(among(old, keys, "left_semi"), fresh, row_keys, COMPARED[name])
             lines.append((day, last + 1, name, inserted, updated, deleted, counts[name] + inserted - deleted))
         self._commit(lines)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almanac.operators import register
+from almanac.operators import profiles, register
+from almanac.operators.place_metrics import population_latest
 from almanac.operators.silver import to_silver
 from almanac.plans.panel_reports import panel
 from almanac.sources import read_raw, read_table, write_lake_table
@@ -45,3 +46,14 @@ def name_to_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_code_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of codes and name spellings linked through raw rows."""
     return register.code_name_components(read_raw(spark, data_dir))
+
+
+def place_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything a public fact page shows of a place, one row per place."""
+    return profiles.place_profiles(
+        read_table(spark, data_dir, "places"),
+        history(spark, data_dir),
+        panel(spark, data_dir, ["gdp_value"]),
+        population_latest(read_table(spark, data_dir, "population_estimates")),
+        read_table(spark, data_dir, "states"),
+    )

@@ -98,6 +98,8 @@ def _slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     counts = prefix_within(
         shard_counts(sources, shard_slots, seed), ["source_no"], [F.col("shard")], weight="count", before="first_draw"
     )
+    # counts are few bytes but stand for many slots, so the number of tasks is set by hand
+    counts = counts.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
     # a shard has no more sources than slots
     earlier = Window.partitionBy("shard").orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     filled = counts.withColumn("first_place", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
@@ -126,8 +128,8 @@ def mix_plan(
     ``source``, ``digest`` (a hash of the two and the text), ``copy`` (numbers
     rows that are equal in these, from 1), ``size`` (words), ``source_size``, ``target``, ``taken`` (words the mix
     takes, repeats counted) and ``parts`` (ranges of its words, each with how
-    often it is taken, and the place in a block that it fills).  ``slots`` lists, per output shard and slot, the source
-    number and block that fill it.
+    often it is taken, and the place in a block that it fills).  ``slots``
+    lists, per output shard and slot, the source number and block that fill it.
 
     A document without words (NULL, empty, only white space) takes no part.
     A NULL source is a source of its own.  Other columns are ignored, and an

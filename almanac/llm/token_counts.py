@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from almanac.llm.common import whole_text
 
 LEAF_CHARS = 2048
-#: A single space between two characters that are not white space.
-CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Places that always part words: a single space between two characters that are not white space, and punctuation
+#: after a letter or digit, which texts without spaces (Chinese, minified code) have too.
+CUT = re.compile(r"(?<=\S) (?=\S)|(?<=[A-Za-z0-9\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5])(?=[!-/:-@\[-`{-~，。、；：？！])")
 #: The split pattern of the byte-level BPE vocabularies that these counts are for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -59,10 +60,14 @@ class CountTree:
 
     @classmethod
     def of(cls, text: str, count: Callable[[str], int]) -> CountTree:
-        parts = leaves(text)
-        width = 1 << (len(parts) - 1).bit_length()
+        return cls.over(np.array([(len(p), count(p)) for p in leaves(text)], np.int64))
+
+    @classmethod
+    def over(cls, counted: np.ndarray) -> CountTree:
+        """The tree over leaves whose characters and tokens are known."""
+        width = 1 << (len(counted) - 1).bit_length()
         sums = np.zeros((2 * width, 2), np.int64)
-        sums[width : width + len(parts)] = [(len(p), count(p)) for p in parts]
+        sums[width : width + len(counted)] = counted
         for i in range(width - 1, 0, -1):
             sums[i] = sums[2 * i] + sums[2 * i + 1]
         return cls(sums)
@@ -92,8 +97,11 @@ class CountTree:
         text = text[:start] + region + text[stop:]
         parts = leaves(region)
         if len(parts) > 2 * (last - first + 1):  # grown beyond its place in the tree
-            self.sums = CountTree.of(text, count).sums
-            return text, len(text)
+            width = len(self.sums) // 2
+            fresh = np.array([(len(p), count(p)) for p in parts], np.int64)
+            counted = np.concatenate([self.sums[width:first], fresh, self.sums[last + 1 :]])
+            self.sums = CountTree.over(counted[counted[:, 0] > 0]).sums
+            return text, len(region)
         room = last - first + 1
         parts = parts[: room - 1] + ["".join(parts[room - 1 :])]
         self.sums[first : last + 1] = 0

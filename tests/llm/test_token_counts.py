@@ -4,8 +4,9 @@ import os
 import random
 
 import pytest
+import regex
 
-from almanac.llm.token_counts import CountTree, count_tokens, recount_edited, token_counter
+from almanac.llm.token_counts import PATTERN, CountTree, count_tokens, recount_edited, token_counter
 from tests.llm.corpus import SCHEMA, made_up_documents, made_up_texts
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -51,3 +52,17 @@ def test_edited_documents(spark, count):
 
 def test_empty_table(spark):
     assert count_tokens(spark.createDataFrame([], SCHEMA), RANKS).collect() == []
+
+
+def test_only_what_changed_is_encoded():
+    """Made-up texts; the counter is the split pattern itself, so a cut inside a word would change the sum."""
+    words = regex.compile(PATTERN)
+    count = lambda text: len(words.findall(text))
+    spaced, unspaced = "it's a b2b word, 'twas " * 9000, "你好，世界don't(a1);''s_x。" * 3000
+    for text in (spaced, unspaced):
+        tree = CountTree.of(text, count)
+        assert tree.tokens == count(text)
+        for begin, end, new in [(30_000, 30_001, "x"), (20_000, 20_000, "new 'll, " * 3000), (5, 40_000, ""), (0, 0, "'"), (9, 9, "y;" * 9000)]:
+            text, encoded = tree.edit(text, begin, end, new, count)
+            assert tree.tokens == count(text) and tree.sums[1, 0] == len(text)
+            assert encoded <= len(new) + 3 * 2100

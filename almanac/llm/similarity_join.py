@@ -17,9 +17,10 @@ are broken by hash, differently in each order, but only within the same part of
 all hashes, so that the first places under all orders overlap.
 
 A large group of near copies would give pairs without end.  So sets that are
-equal count as one, and every document is first compared with one other that
-shares most of its rare shingles.  Only documents that this leaves in different
-components are then paired with each other.
+equal count as one, and every document is first compared with a few others that
+share the smallest hashes of some parts of all hashes.  Only shingles that still
+occur in different components after that are dealt out with their documents, to
+pair these with each other.
 """
 
 from __future__ import annotations
@@ -41,31 +42,42 @@ ORDERS = 3
 REACHES = [f"reach_{i}" for i in range(ORDERS)]
 #: Places of the table of counts, four bytes each.
 PLACES = 1 << 20
-#: The least and most places of the table that tells which shingles may occur in several documents, a bit each.
+#: The least and most places of the table that tells which shingles may occur in several components, a bit each.
 SEEN = 1 << 23, 1 << 28
 #: The part of all hashes among which the orders differ.
 POOL = 0.28
+#: Parts of all hashes whose smallest hash in a set is looked up in other sets, and how many sets each is then compared with.
+PARTS, PARTNERS = 8, 3
 
 
 def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Per document its set size and a digest of the set; in the last row, how
-    many shingles of the task's documents fall on each place of the table."""
+    """Per document its set size, a digest of the set and the smallest hashes of
+    its parts; in the last row, how many shingles of the task's documents fall on
+    each place of the table."""
     from hashlib import blake2b
 
     shingler, counts = Shingler(width), np.zeros(PLACES, np.uint32)
-    names = ["doc_id", "n", "digest", "counts"]
+    names, parts = ["doc_id", "n", "digest", "least", "counts"], np.arange(PARTS, dtype=np.uint64) * np.uint64(2**64 // PARTS)
     for batch in batches:
-        sizes, digests, all_found = [], [], []
+        sizes, digests, least, all_found = [], [], [], []
         for text in batch.column(1):
             found = shingler.hashes(text.as_py())
             all_found.append(found)
             sizes.append(len(found))
             digests.append(blake2b(found.tobytes(), digest_size=16).hexdigest())
+            begin = np.unique(np.searchsorted(found, parts))
+            least.append(found[begin[begin < len(found)]].view(np.int64))
         if all_found:
             counts += np.bincount(_place(np.concatenate(all_found)), minlength=PLACES).astype(np.uint32)
-        columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.nulls(len(sizes), pa.binary())]
+        columns = [
+            batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()),
+            pa.array(least, pa.list_(pa.int64())), pa.nulls(len(sizes), pa.binary()),
+        ]
         yield pa.RecordBatch.from_arrays(columns, names)
-    last = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.string()), pa.array([counts.tobytes()], pa.binary())]
+    last = [
+        pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.string()),
+        pa.nulls(1, pa.list_(pa.int64())), pa.array([counts.tobytes()], pa.binary()),
+    ]
     yield pa.RecordBatch.from_arrays(last, names)
 
 
@@ -84,13 +96,13 @@ def _may_be_shared(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
     return (table[byte] & bit) != 0
 
 
-def _seen(shared: DataFrame) -> np.ndarray:
-    """A table of bits, set at the places of all shared shingles.  It saves
-    shuffling most of the others.  It has at least eight places for each shared
+def _seen(tokens: DataFrame) -> np.ndarray:
+    """A table of bits, set at the places of the given shingles.  It saves
+    shuffling most of the others.  It has at least eight places for each given
     shingle, up to 32 MB in all; in a corpus so large that such a table fills up,
     the others are left to the join that follows."""
     least, most = SEEN
-    size = min(max(least, 1 << (8 * shared.count() - 1).bit_length()), most) // 8
+    size = min(max(least, 1 << (8 * tokens.count() - 1).bit_length()), most) // 8
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size, np.uint8)
@@ -98,7 +110,7 @@ def _seen(shared: DataFrame) -> np.ndarray:
             np.bitwise_or.at(table, *_bit(batch.column(0).to_numpy(), table))
         yield pa.RecordBatch.from_pydict({"bits": [table.tobytes()]})
 
-    packed = shared.mapInArrow(marked, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
+    packed = tokens.mapInArrow(marked, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
     return packed.treeAggregate(np.zeros(size, np.uint8), np.bitwise_or, np.bitwise_or, depth=4)
 
 
@@ -118,11 +130,12 @@ def _first_places(batches: Iterator[pa.RecordBatch], width: int, percent: int, l
     """The shingles among the first places of each set under any order.
     ``reach_i`` is the shingle's reach under order i, in thousandths of the set's
     size and rounded up, or 0 if it isn't among the first places there.  With
-    ``seen``, shingles that it rules out are left out."""
+    ``seen``, shingles that it rules out are left out; without it, only the
+    shingles and components are returned."""
     shingler, pool = Shingler(width), np.uint64(int(POOL * 2**64))
     for batch in batches:
         lengths, sizes, tokens, reaches = [], [], [np.zeros(0, np.uint64)], [np.zeros((ORDERS, 0), np.int16)]
-        for text in batch.column(1):
+        for text in batch.column("text"):
             found = shingler.hashes(text.as_py())
             n = len(found)
             reach = np.zeros((ORDERS, n), np.int16)
@@ -144,40 +157,59 @@ def _first_places(batches: Iterator[pa.RecordBatch], width: int, percent: int, l
             reaches.append(reach[:, used])
             sizes.append(n)
             lengths.append(len(tokens[-1]))
-        ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(lengths)), lengths)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(tokens).view(np.int64)), ids,
-             pa.array(np.repeat(np.array(sizes, np.int64), lengths)), *map(pa.array, np.concatenate(reaches, axis=1))],
-            ["token", "doc_id", "n", *REACHES],
-        )
+        row = pa.array(np.repeat(np.arange(len(lengths)), lengths))
+        found = pa.array(np.concatenate(tokens).view(np.int64))
+        component = batch.column("component").take(row)
+        if seen is None:
+            yield pa.RecordBatch.from_arrays([found, component], ["token", "component"])
+        else:
+            yield pa.RecordBatch.from_arrays(
+                [found, component, batch.column("doc_id").take(row),
+                 pa.array(np.repeat(np.array(sizes, np.int64), lengths)), *map(pa.array, np.concatenate(reaches, axis=1))],
+                ["token", "component", "doc_id", "n", *REACHES],
+            )
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    shingler = Shingler(width)
+def _alike(batches: Iterator[pa.RecordBatch], percent: int, width: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of texts whose whole sets are similar enough."""
+    shingler, last, other = Shingler(width), None, None
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1)):
-            found = shingler.hashes(text.as_py()).view(np.int64)
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": [doc_id.as_py()], "items": pa.array([found], pa.list_(pa.int64()))}
-            )
+        alike = []
+        for text_a, text_b in zip(batch.column("text_a"), batch.column("text_b")):
+            own, text = shingler.hashes(text_a.as_py()), text_b.as_py()
+            if text != last:
+                last, other = text, shingler.hashes(text)
+            common = len(np.intersect1d(own, other, assume_unique=True))
+            alike.append(100 * common >= percent * (len(own) + len(other) - common))
+        yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose whole sets are similar enough.  Texts
+    are dealt out rather than sets, as hashes don't compress."""
+    others = reliable_checkpoint(pairs.select("b").distinct())
+    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).join(broadcast_if_small(pairs), "a")
+    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(broadcast_if_small(others), "b", "left_semi")
+    return left.join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
+        lambda batches: _alike(batches, percent, width), "a bigint, b bigint"
+    )
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, path: str, percent: int, width: int) -> DataFrame:
-    """Those of the pairs ``(a, b)`` whose whole sets are similar enough.  The
-    sets of the documents in them are written to ``path``."""
-    wanted = reliable_checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").mapInArrow(
-        lambda b: _full_sets(b, width), "doc_id bigint, items array<bigint>"
-    ).write.parquet(path)
-    sets = pairs.sparkSession.read.parquet(path)
-    left = sets.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b"))
-    common = F.size(F.array_intersect("items_a", "items_b"))
-    union = F.size("items_a") + F.size("items_b") - F.col("common")
-    return (
-        pairs.join(left, "a").join(right, "b").withColumn("common", common)
-        .filter(100 * F.col("common") >= percent * union)
-        .select("a", "b")
+def _partners(groups: DataFrame) -> DataFrame:
+    """A few pairs ``(a, b)`` for each document ``a``: the first documents with
+    the same smallest hashes, those with most of them in common first.  One hash
+    in common is mostly that of a quoted passage, so two are asked for."""
+    least = reliable_checkpoint(groups.select("doc_id", F.explode(F.col("least").cast("array<string>")).alias("token")))
+    firsts = reliable_checkpoint(
+        least.groupBy("token").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("df")).filter("df > 1")
+    )
+    votes = (
+        with_group_facts(least, firsts, "token", "df", ["b"]).filter("doc_id > b")
+        .groupBy(F.col("doc_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("votes")).filter("votes > 1")
+    )
+    best = F.sort_array(F.collect_list(F.struct("votes", (-F.col("b")).alias("minus_b"))), asc=False)
+    return votes.groupBy("a").agg(F.slice(best, 1, PARTNERS).alias("best")).select("a", F.explode("best").alias("one")).select(
+        "a", (-F.col("one.minus_b")).alias("b")
     )
 
 
@@ -204,7 +236,7 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
     spark = documents.sparkSession
     folder = fresh_folder(spark, "similarity_join")
     texts = documents.select("doc_id", whole_text().alias("text"))
-    texts.mapInArrow(lambda b: _summaries(b, width), "doc_id bigint, n bigint, digest string, counts binary").write.parquet(
+    texts.mapInArrow(lambda b: _summaries(b, width), "doc_id bigint, n bigint, digest string, least array<bigint>, counts binary").write.parquet(
         f"{folder}/documents"
     )
     summaries = spark.read.parquet(f"{folder}/documents")
@@ -214,41 +246,39 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
 
     # equal sets count as one document, the one with the smallest doc_id
     groups = reliable_checkpoint(
-        listed.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+        listed.filter("n > 0").groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("least").alias("least"))
+    )
+    partners = reliable_checkpoint(_partners(groups))
+    links = reliable_checkpoint(_similar(partners, texts, percent, width))
+
+    # documents that need a look-up: those in a component, and those whose set another one stands for
+    copies = listed.filter("n > 0").select("doc_id").join(groups.select("doc_id"), "doc_id", "left_anti").distinct()
+    placed = connected_components(links).select(F.col("node").alias("doc_id"), "component", F.lit(False).alias("copy"))
+    known = reliable_checkpoint(placed.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True))
+    single = (
+        texts.join(broadcast_if_small(known), "doc_id", "left").filter("copy is null or not copy")
+        .select("doc_id", F.coalesce("component", "doc_id").alias("component"), "text")
     )
+
+    # shingles among the first places in different components, then the documents that hold them
     levels = spark.sparkContext.broadcast(_levels(summaries))
+    held = single.mapInArrow(lambda b: _first_places(b, width, percent, levels), "token bigint, component bigint")
+    parted = reliable_checkpoint(
+        held.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("token")
+    )
+    seen = spark.sparkContext.broadcast(_seen(parted))
     # hashing a text again takes less than storing its hashes, which don't compress
-    columns = "token bigint, doc_id bigint, n bigint, " + ", ".join(f"{r} smallint" for r in REACHES)
-    held = texts.mapInArrow(lambda b: _first_places(b, width, percent, levels), columns)
-    shared = reliable_checkpoint(held.groupBy("token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1").select("token"))
-    seen = spark.sparkContext.broadcast(_seen(shared))
-    held = texts.mapInArrow(lambda b: _first_places(b, width, percent, levels, seen), columns)
-    # the few documents whose set another one stands for; leaving them out so saves dealing all shingles by document
-    others = reliable_checkpoint(listed.filter("n > 0").select("doc_id").join(groups.select("doc_id"), "doc_id", "left_anti").distinct())
-    held.join(shared, "token").join(broadcast_if_small(others), "doc_id", "left_anti").write.parquet(f"{folder}/places")
-    places = spark.read.parquet(f"{folder}/places").select("token", "doc_id", F.struct("n", *REACHES).alias("at"))
-
-    # one partner for each document: the first document of most of its rare shingles
-    firsts = places.groupBy("token").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("df")).filter("df > 1")
-    votes = (
-        places.join(firsts.select("token", F.col("first.doc_id").alias("b"), F.col("first.at").alias("at_b")), "token")
-        .filter((F.col("doc_id") > F.col("b")) & (_passed("at", "at_b") > 0))
-        .groupBy(F.col("doc_id").alias("a"), "b")
-        .agg(F.count(F.lit(1)).alias("votes"), F.bit_or(_passed("at", "at_b")).alias("passed"))
-        .filter(F.col("passed") == (1 << ORDERS) - 1)
+    columns = "token bigint, component bigint, doc_id bigint, n bigint, " + ", ".join(f"{r} smallint" for r in REACHES)
+    places = reliable_checkpoint(
+        single.mapInArrow(lambda b: _first_places(b, width, percent, levels, seen), columns)
+        .join(broadcast_if_small(parted), "token", "left_semi")
     )
-    partners = reliable_checkpoint(votes.groupBy("a").agg(F.max_by("b", F.struct("votes", -F.col("b"))).alias("b")))
-
-    links = reliable_checkpoint(_similar(partners, texts, f"{folder}/partner_sets", percent, width))
 
     # all pairs that are still in different components and pass every order
-    found = broadcast_if_small(connected_components(links).select(F.col("node").alias("doc_id"), "component"))
-    places.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).write.parquet(f"{folder}/placed")
-    placed = spark.read.parquet(f"{folder}/placed")
-    parted = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    open_places = placed.join(parted.select("token"), "token", "left_semi")
-    one = open_places.select("token", F.col("doc_id").alias("a"), F.col("component").alias("c_a"), F.col("at").alias("at_a"))
-    two = open_places.select("token", F.col("doc_id").alias("b"), F.col("component").alias("c_b"), F.col("at").alias("at_b"))
+    at = F.struct("n", *REACHES)
+    one = places.select("token", F.col("doc_id").alias("a"), F.col("component").alias("c_a"), at.alias("at_a"))
+    two = places.select("token", F.col("doc_id").alias("b"), F.col("component").alias("c_b"), at.alias("at_b"))
     candidates = (
         one.join(two, "token")
         .filter((F.col("a") > F.col("b")) & (F.col("c_a") != F.col("c_b")) & (_passed("at_a", "at_b") > 0))
@@ -257,7 +287,7 @@ def similar_documents(documents: DataFrame, percent: int = 75, width: int = 5) -
         .select("a", "b")
         .join(partners, ["a", "b"], "left_anti")
     )
-    links = links.union(_similar(reliable_checkpoint(candidates), texts, f"{folder}/candidate_sets", percent, width))
+    links = links.union(_similar(reliable_checkpoint(candidates), texts, percent, width))
     final = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     classes = groups.join(final, "doc_id", "left").select(
         "digest", "copies", F.coalesce("component", "doc_id").alias("component_id")

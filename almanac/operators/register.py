@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions import clean_name, fold_name
 from almanac.operators.components import connected_components
-from almanac.storage import reliable_checkpoint
+from almanac.storage import materialize, reliable_checkpoint, small_side
 
 FIRST_YEAR = 2010
 LAST_YEAR = 2021
@@ -104,10 +104,17 @@ def valid_name(rows: DataFrame, history: DataFrame, year: str = "year") -> DataF
 
 def name_as_of_year(panel: DataFrame, history: DataFrame) -> DataFrame:
     """Written name against the register name valid that year; equal after
-    trimming all outer whitespace, case folding and NFC composition."""
+    trimming all outer whitespace, case folding and NFC composition.
+
+    Places are written in the same few ways year after year, so only distinct
+    pairs of different spellings are folded."""
     rows = panel.select("municipality_code", "year", F.col("municipality_name").alias("written_name"))
-    joined = valid_name(rows, history)
-    same = F.coalesce(fold_name("written_name") == fold_name("register_name"), F.lit(False))
+    joined = materialize(valid_name(rows, history))
+    names = ["written_name", "register_name"]
+    differing = joined.where(F.col("written_name") != F.col("register_name")).select(*names).distinct()
+    alike = small_side(differing.where(fold_name("written_name") == fold_name("register_name")).withColumn("_alike", F.lit(True)))
+    joined = joined.join(alike, names, "left")
+    same = F.coalesce(F.col("_alike"), F.col("written_name") == F.col("register_name"), F.lit(False))
     return joined.select("municipality_code", "year", "written_name", "register_name", same.alias("matches"))
 
 

@@ -3,6 +3,7 @@
 import glob
 import os
 import time
+from datetime import datetime, timezone
 from urllib.parse import urlparse
 
 from pyspark.sql.types import StringType, StructField, StructType
@@ -61,3 +62,25 @@ def test_silver_ingest_survives_restart(spark):
     quarantine_schema = StructType([*RAW_SCHEMA.fields, StructField("reason", StringType())])
     rejected = spark.read.schema(quarantine_schema).parquet(quarantine)
     assert sorted(r.reason for r in rejected.collect()) == ["value_negative", "value_unreadable"]
+
+
+def test_revisions_come_with_the_file_that_brings_them(spark):
+    """The state of earlier files lies on disk and survives a restart."""
+
+    def lines(fid, *figures):
+        return [(fid, "2015", "AA", 7, "Zebu", agro, None, None, None, None, None, None) for agro in figures]
+
+    run = fresh_folder(spark, "revisions-test")
+    files = spark.createDataFrame(
+        [(i, datetime(2024, 1, i, tzinfo=timezone.utc)) for i in (1, 2, 3, 4)], "file_id bigint, arrived_at timestamp"
+    )
+    found = []
+    for i, figures in enumerate([("1",), ("1.0", "2"), ("3", "3"), (None,)], start=1):
+        land(spark, lines(i, *figures), f"{run}/landing/seq={i:03d}", days_old=0)
+        query = ingest.start_late_revisions(ingest.raw_stream(spark, f"{run}/landing"), files, f"{run}/out", f"{run}/_cp")
+        query.processAllAvailable()
+        state = [p["stateOperators"][0]["customMetrics"] for p in query.recentProgress if p["stateOperators"]]
+        query.stop()
+        assert any(name.startswith("rocksdb") for name in state[-1])
+        found.append(sorted(tuple(r) for r in ingest.read_revisions(spark, f"{run}/out").collect()))
+    assert found == [[], [], [(7, 2015, 3, 1.0, 3.0)], [(7, 2015, 3, 1.0, 3.0), (7, 2015, 4, 3.0, None)]]

@@ -110,6 +110,16 @@ def test_merge_by_code_restarts_and_matches_latest_revision(spark, small_dir):
     assert rows(batched) == rows(want)
 
 
+def test_merge_by_code_writes_only_what_a_file_brings(spark, small_dir):
+    raw, files = read_raw(spark, small_dir), read_table(spark, small_dir, "source_files")
+    root = fresh_folder(spark, "merge-small")
+    merge.merge_by_code(spark, raw, files, root)
+    target = merge.MergeTarget(spark, root)
+    for applied in target.log().collect():
+        written = spark.read.parquet(target.version_path(applied.version))
+        assert {r.file_id for r in written.select("file_id").distinct().collect()} <= {applied.file_id}
+
+
 def test_reject_reasons_complement_kept_rows(spark, small_dir):
     rejected = quality_reports.reject_reasons(spark, small_dir)
     raw = read_raw(spark, small_dir)

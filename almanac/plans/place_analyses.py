@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from almanac.operators import forecasts, inequality, neighbours, repairs
 from almanac.operators.panel import current_panel
-from almanac.operators.place_metrics import SECTORS, population_latest, sector_mix
-from almanac.plans.panel_reports import POPULATION_LATEST_SQL, panel
+from almanac.operators.place_metrics import SECTORS, sector_mix
+from almanac.plans.panel_reports import POPULATION_LATEST_SQL, panel, population_latest
 from almanac.plans.reference_sql import FIGURES, TIE_BREAK_SQL, figure_sql, panel_cte, year_sql
 from almanac.sources import read_raw, read_table
 from almanac.sources.tables import RAW_FIGURES
@@ -38,7 +38,7 @@ def inequality_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unequal GDP per inhabitant is each year, and between which groups."""
     return inequality.inequality_decomposition(
         panel(spark, data_dir, ["gdp_value", "state"]),
-        population_latest(read_table(spark, data_dir, "population_estimates")),
+        population_latest(spark, data_dir),
         read_table(spark, data_dir, "states"),
     )
 

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from almanac.llm.common import broadcast_if_small, known_id, whole_text
 from almanac.storage import fresh_folder
 
-#: Letters, digits and everything beyond ASCII; ASCII punctuation separates words.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What separates words: ASCII but for letters, which are in lower case here, and digits.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def terms(column: str = "text") -> Column:
     """The words of a text, A-Z in lower case."""
-    return F.regexp_extract_all(F.translate(whole_text(column), _UPPER, _LOWER), F.lit(TERM), F.lit(0))
+    return F.array_remove(F.split(F.translate(whole_text(column), _UPPER, _LOWER), BETWEEN), "")
 
 
 def passages(benchmark: DataFrame, words: int) -> DataFrame:
@@ -67,12 +67,14 @@ def positional_index(documents: DataFrame, wanted: DataFrame, reach: int, stretc
 
     Documents are read in stretches of ``stretch`` words, which overlap by
     ``reach`` on both sides, so a long document is never copied per word.
+    Those without words have one empty stretch: a filter on the words would
+    make Spark cut every text up twice.
     """
     begin = F.greatest(F.col("_from") - reach, F.lit(0))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("_terms") - 1, F.lit(0)), F.lit(stretch))
     stretches = (
         documents.select("doc_id", terms().alias("_terms"))
-        .filter(F.size("_terms") > 0)
-        .select("doc_id", "_terms", F.explode(F.sequence(F.lit(0), F.size("_terms") - 1, F.lit(stretch))).alias("_from"))
+        .select("doc_id", "_terms", F.explode(starts).alias("_from"))
         .select("doc_id", "_from", begin.alias("_begin"), F.slice("_terms", begin + 1, F.lit(stretch + 2 * reach)).alias("_part"))
     )
     own = (F.col("at") >= F.col("_from")) & (F.col("at") < F.col("_from") + stretch)

@@ -3,7 +3,7 @@
 import random
 import re
 
-from almanac.llm.decontamination import clean_documents, contamination, passage_matches
+from almanac.llm.decontamination import clean_documents, contamination, passage_matches, positional_index
 from tests.llm.corpus import SCHEMA, made_up_documents, made_up_texts
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -58,6 +58,12 @@ def test_documents_without_an_id_are_judged_by_their_text(spark):
     assert sorted(map(str, clean)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in rows[1:4])
 
 
+def test_the_index_cuts_each_text_up_once(spark):
+    wanted = spark.createDataFrame([("alpha",)], "term string")
+    index = positional_index(made_up_documents(spark, ["alpha beta"]), wanted, 9)
+    assert index._jdf.queryExecution().optimizedPlan().toString().count("translate(") == 1
+
+
 def test_proximity_matches(spark):
     docs = made_up_documents(spark, ["alpha one two beta", "alpha one beta", "beta alpha", "alpha one two beta gamma"])
     phrases = spark.createDataFrame([(["alpha", "one", "two", "beta"],)], "phrase array<string>")

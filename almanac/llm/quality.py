@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almanac.llm.common import in_pieces
+
 BUCKETS = 1 << 18
 #: Documents count as good from this probability on.  Losing a good one is worse than keeping a dull one.
 LEAST_GOOD = 0.3
@@ -26,10 +28,13 @@ TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
 
 class Buckets(dict):
-    """The bucket of each token, remembered while there are few enough."""
+    """The bucket of each token, remembered while there are few enough: each
+    task has its own, and all of an executor's share its memory."""
+
+    MOST = 100_000
 
     def __missing__(self, token: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= self.MOST:
             self.clear()
         bucket = self[token] = zlib.crc32(token.encode("utf-8", "surrogatepass")) % BUCKETS
         return bucket
@@ -142,7 +147,7 @@ def grade(documents: DataFrame, model: OrdinalModel, wanted: int) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grader = Grader(model)
-        for batch in batches:
+        for batch in in_pieces(batches):
             reached = grader.reaches(batch.column(1))
             columns = [batch.column(0), pa.array(reached.sum(axis=1)), pa.array(reached[:, wanted - 1])]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "expected_grade", "p_wanted"])
@@ -171,7 +176,7 @@ def good_documents(documents: DataFrame, labels: DataFrame, least: float = LEAST
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grader = Grader(model)
-        for batch in batches:
+        for batch in in_pieces(batches):
             yield batch.filter(pa.array(grader.reaches(batch.column("text"))[:, 1] >= least))
 
     return documents.mapInArrow(good, documents.schema)

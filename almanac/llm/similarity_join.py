@@ -33,7 +33,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.common import broadcast_if_small, whole_text, with_group_facts
+from almanac.llm.common import broadcast_if_small, in_pieces, whole_text, with_group_facts
 from almanac.llm.shingles import Shingler, mixed
 from almanac.operators.components import connected_components
 from almanac.storage import fresh_folder, reliable_checkpoint
@@ -58,7 +58,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
     shingler, counts = Shingler(width), np.zeros(PLACES, np.uint32)
     names, parts = ["doc_id", "n", "digest", "least", "counts"], np.arange(PARTS, dtype=np.uint64) * np.uint64(2**64 // PARTS)
-    for batch in batches:
+    for batch in in_pieces(batches):
         sizes, digests, least, all_found = [], [], [], []
         for text in batch.column(1):
             found = shingler.hashes(text.as_py())
@@ -67,8 +67,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             digests.append(blake2b(found.tobytes(), digest_size=16).hexdigest())
             begin = np.unique(np.searchsorted(found, parts))
             least.append(found[begin[begin < len(found)]].view(np.int64))
-        if all_found:
-            counts += np.bincount(_place(np.concatenate(all_found)), minlength=PLACES).astype(np.uint32)
+        counts += np.bincount(_place(np.concatenate(all_found)), minlength=PLACES).astype(np.uint32)
         columns = [
             batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()),
             pa.array(least, pa.list_(pa.int64())), pa.nulls(len(sizes), pa.binary()),
@@ -133,7 +132,7 @@ def _first_places(batches: Iterator[pa.RecordBatch], width: int, percent: int, l
     ``seen``, shingles that it rules out are left out; without it, only the
     shingles and components are returned."""
     shingler, pool = Shingler(width), np.uint64(int(POOL * 2**64))
-    for batch in batches:
+    for batch in in_pieces(batches):
         lengths, sizes, tokens, reaches = [], [], [np.zeros(0, np.uint64)], [np.zeros((ORDERS, 0), np.int16)]
         for text in batch.column("text"):
             found = shingler.hashes(text.as_py())

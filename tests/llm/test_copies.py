@@ -4,10 +4,11 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from almanac.llm.exact_dedup import exact_copies
-from almanac.llm.similarity_join import _may_be_shared, _seen, similar_documents, without_near_copies
+from almanac.llm.similarity_join import _may_be_shared, _seen, _summaries, similar_documents, without_near_copies
 from tests.llm.corpus import SCHEMA, made_up_documents
 
 
@@ -109,3 +110,11 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_copies(empty).collect() == []
     assert similar_documents(empty).collect() == []
+
+
+def test_many_documents_are_summarised_in_pieces():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1200), "text": [f"a b c d e{i}" for i in range(1200)]})
+    *pieces, last = _summaries(iter([batch]), 5)
+    assert [i for p in pieces for i in p.column(0).to_pylist()] == list(range(1200))
+    assert max(p.num_rows for p in pieces) <= 500
+    assert np.frombuffer(last.column("counts")[0].as_py(), np.uint32).sum() == 1200

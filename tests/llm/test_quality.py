@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from almanac.llm.quality import fit, good_documents, grade, rated_documents, train
+from almanac.llm.quality import BUCKETS, Buckets, fit, good_documents, grade, rated_documents, train
 from tests.llm.corpus import SCHEMA, made_up_documents, made_up_texts
 
 LABELS = "doc_id bigint, quality int, toxic int, text string"
@@ -82,3 +82,9 @@ def test_documents_without_an_id_are_judged_by_their_text(spark):
     named = [r for r in good if r.doc_id is not None]
     assert 0 < len(named) < docs.count()
     assert texts(r for r in good if r.doc_id is None) == texts(named)
+
+
+def test_few_tokens_are_remembered():
+    buckets = Buckets()
+    assert all(0 <= buckets[f"token{i}"] < BUCKETS for i in range(250_000))
+    assert len(buckets) <= 100_000

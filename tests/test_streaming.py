@@ -84,3 +84,24 @@ def test_revisions_come_with_the_file_that_brings_them(spark):
         assert any(name.startswith("rocksdb") for name in state[-1])
         found.append(sorted(tuple(r) for r in ingest.read_revisions(spark, f"{run}/out").collect()))
     assert found == [[], [], [(7, 2015, 3, 1.0, 3.0)], [(7, 2015, 3, 1.0, 3.0), (7, 2015, 4, 3.0, None)]]
+
+
+def test_state_has_as_many_parts_whatever_the_tables_need(spark):
+    """Each micro-batch opens all of them, so more parts make every file slower."""
+    run = fresh_folder(spark, "parts-test")
+    land(spark, made_up_files()[0], f"{run}/landing/seq=000", days_old=0)
+    stream = ingest.raw_stream(spark, f"{run}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        totals = ingest.start_year_totals(stream, f"{run}/totals", f"{run}/_cp_totals")
+        silver, rejected = ingest.start_silver_ingest(stream, f"{run}/silver", f"{run}/rejected", f"{run}/_cp")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = []
+    for query in (totals, silver, rejected):
+        query.processAllAvailable()
+        parts += [p["stateOperators"][0]["numShufflePartitions"] for p in query.recentProgress[:1] if p["stateOperators"]]
+        query.stop()
+    assert parts == [1, spark.sparkContext.defaultParallelism]

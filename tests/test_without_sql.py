@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from almanac.operators import headers as hdr
+from almanac.operators import quality
 from almanac.operators.distribution import binomial_bounds
 from almanac.operators.learning import held_out_accuracy
 from almanac.plans import learning, panel_reports, quality_reports, register_reports, silver_reports
 from almanac.plans.reference_sql import PANEL_CTE, SILVER_CTE
+from almanac.sources.tables import RAW_SCHEMA
 from tests.compare import duck
 
 
@@ -318,3 +320,18 @@ def test_activity_classifier(spark, mid_dir):
     assert {r.predicted_activity for r in rows} <= labels
     readable = panel_reports.sector_mix(spark, mid_dir).where(F.col("agro_share").isNotNull()).count()
     assert len(rows) == readable
+
+
+def test_only_lines_with_repeated_hashes_are_compared_whole(spark):
+    """Whole lines take far more of a task's memory than their hashes."""
+    def line(fid, name, agro, industry):
+        return (fid, "2015", "AA", 7, name, agro, industry, None, None, None, None, None)
+
+    rows = [line(1, "A", "1", None)] * 3 + [line(1, "A", None, "1"), line(2, "A", "1", None), line(2, None, None, None)] + [line(3, None, None, None)] * 2
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    found = quality.exact_duplicate_lines(raw)
+    assert sorted((r.file_id, r.municipality_name, r.copies) for r in found.collect()) == [(1, "A", 3), (3, None, 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+    files = spark.createDataFrame([(i, n) for i, n in enumerate([4, 1, 1, 0], 1)], "file_id bigint, declared_rows bigint")
+    checked = {r.file_id: (r.actual_rows, r.distinct_rows, r.status) for r in quality.file_row_count_check(raw, files).collect()}
+    assert checked == {1: (4, 2, "ok"), 2: (2, 2, "mismatch"), 3: (2, 1, "repeated_lines"), 4: (0, 0, "ok")}

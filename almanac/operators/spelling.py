@@ -19,29 +19,43 @@ def _piece(text: str, length: Column, number: Column, edits: int, shift: Column
     return F.when(inside, F.substr(F.col(text), at + 1, size))
 
 
+def pieces_looked_up(written: DataFrame, edits: int) -> DataFrame:
+    """``written, length, number, piece``: the parts of each written text that
+    may be piece ``number`` of a known text of ``length`` characters.
+
+    Of two texts close enough, some piece stays whole with at most as many edits
+    before it as there are pieces before it, and likewise after it.  So only
+    places about as far from the start and from the end are looked at."""
+    numbers = F.sequence(F.lit(0), F.lit(edits))
+    n = F.char_length("written")
+    before, after, longer = F.col("number"), edits - F.col("number"), n - F.col("length")
+    lowest, highest = F.greatest(-before, longer - after), F.least(before, longer + after)
+    return (
+        written.where(F.col("written").isNotNull()).distinct()
+        .select("written", F.explode(F.sequence(F.greatest(n - edits, F.lit(0)), n + edits)).alias("length"))
+        .select("*", F.explode(numbers).alias("number"))
+        .where(lowest <= highest)
+        .select("*", F.explode(F.sequence(lowest, highest)).alias("shift"))
+        .select("written", "length", "number", _piece("written", F.col("length"), F.col("number"), edits, F.col("shift")).alias("piece"))
+        .where(F.col("piece").isNotNull())
+    )
+
+
 def near_spellings(written: DataFrame, known: DataFrame, edits: int = 2) -> DataFrame:
     """``written, known, distance`` for all pairs of texts that at most
     ``edits`` inserted, deleted or replaced characters turn into each other.
 
     ``written`` and ``known`` have one column each, of those names.  A known
-    text is cut into one piece more than there may be edits.  One piece then
-    stays whole and is found in the written text at most ``edits`` places off,
-    so only pairs with such a common piece are compared.  NULLs match nothing."""
+    text is cut into one piece more than there may be edits.  Some piece then
+    stays whole and is found in the written text near its place, so only pairs
+    with such a common piece are compared.  NULLs match nothing."""
     numbers = F.sequence(F.lit(0), F.lit(edits))
     cut = (
         known.where(F.col("known").isNotNull()).distinct()
         .select("known", F.char_length("known").alias("length"), F.explode(numbers).alias("number"))
         .withColumn("piece", _piece("known", F.col("length"), F.col("number"), edits))
     )
-    n = F.char_length("written")
-    looked_up = (
-        written.where(F.col("written").isNotNull()).distinct()
-        .select("written", F.explode(F.sequence(F.greatest(n - edits, F.lit(0)), n + edits)).alias("length"))
-        .select("*", F.explode(numbers).alias("number"))
-        .select("*", F.explode(F.sequence(F.lit(-edits), F.lit(edits))).alias("shift"))
-        .select("written", "length", "number", _piece("written", F.col("length"), F.col("number"), edits, F.col("shift")).alias("piece"))
-        .where(F.col("piece").isNotNull())
-    )
+    looked_up = pieces_looked_up(written, edits)
     distance = F.levenshtein("written", "known", edits)
     pairs = looked_up.join(cut, ["length", "number", "piece"]).select("written", "known", distance.alias("distance"))
     return pairs.where(F.col("distance") >= 0).distinct()

@@ -2,7 +2,7 @@
 
 import random
 
-from almanac.operators.spelling import misspelt_names, near_spellings
+from almanac.operators.spelling import misspelt_names, near_spellings, pieces_looked_up
 
 
 def edits_between(a: str, b: str) -> int:
@@ -50,3 +50,10 @@ def test_nearest_valid_name(spark):
         ("XYZ", 2011): (None, [], "none"),
         ("", 2011): (None, [], "none"),
     }
+
+
+def test_few_pieces_are_looked_up(spark):
+    """Each is a row to shuffle: five places for a text of the same length, four
+    or three for one that is one or two characters longer or shorter."""
+    rows = pieces_looked_up(spark.createDataFrame([("santo antonio",)], "written string"), 2).collect()
+    assert len(rows) == 5 + 2 * 4 + 2 * 3

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from almanac.operators import neighbours
 from almanac.operators import place_metrics as pm
 from almanac.operators.forecasts import forecast_errors, forecasts
 from almanac.operators.neighbours import nearest_places
@@ -80,6 +81,18 @@ def test_nearest_places(spark, kind):
     assert found_peers(nearest_places(points, SHARES)) == peers_by_brute_force(codes, parts)
 
 
+def test_nearest_places_are_picked_before_rows_are_dealt_out(spark, monkeypatch):
+    """Each spot gets a row per list of points that it looks through, not one per point."""
+    monkeypatch.setattr(neighbours, "LONGEST_LIST", 50)
+    at = np.random.default_rng(5).dirichlet([1, 1, 1, 1], 300)
+    columns = "spot bigint, codes array<bigint>, " + ", ".join(f"{s} double" for s in SHARES)
+    spots = spark.createDataFrame([(c, [c], *p) for c, p in enumerate(at.tolist())], columns)
+    found = neighbours._found(spots.drop("codes"), spots, -1, SHARES, 6)
+    assert "Window" not in found._jdf.queryExecution().toString()
+    peers = [(r.spot, n, p.peer_code, round(p.distance, 8)) for r in found.collect() for n, p in enumerate(r.near) if n]
+    assert sorted(peers) == peers_by_brute_force(range(300), at)
+
+
 def test_peer_municipalities(spark, small_dir):
     mix = sector_mix(spark, small_dir).where("year = 2021 AND agro_share IS NOT NULL").toPandas()
     expected = peers_by_brute_force(mix.municipality_code.tolist(), mix[SHARES].to_numpy())
